@@ -1,0 +1,5 @@
+"""Reference SQL (DuckDB dialect) stating what some queries return, over the
+raw tables registered as views under their own names. Tests compare the
+Spark jobs with these."""
+
+ORACLE_SQL: dict[str, str] = {}
