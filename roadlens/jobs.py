@@ -403,3 +403,49 @@ def road_reference_parse(spark, base):
     p = reference_parts(F.col("reference"))
     return refs.select("reference", p["road"].alias("road"), p["section"].alias("section"),
                        p["metre"].alias("metre"), p["side"].alias("side"), p["side_metre"].alias("side_metre"))
+
+
+# ------------------------------------------------------------- streaming ----
+def _stream(spark, base, name):
+    from roadlens.sources.tables import input_path
+    from roadlens.streaming.common import file_stream
+    return file_stream(spark, input_path(base, name), schemas.RAW_INPUTS[name], files_per_batch=1)
+
+
+def volume_stream_latest(spark: SparkSession, base: str) -> DataFrame:
+    """Latest hourly volume per station-hour, maintained from the response stream."""
+    from roadlens.streaming.volume import stream_latest_volume
+    run = new_run_dir(spark, "volume_stream_latest")
+    table = stream_latest_volume(spark, _stream(spark, base, "volume_responses"), run)
+    return table.read().select("trpid", "hour_utc", "coverage", "volume", "request_id", "fetched_at")
+
+
+def lane_stream_rollup(spark: SparkSession, base: str) -> DataFrame:
+    """Hourly speed roll-up maintained from the lane-row stream."""
+    from roadlens.streaming.lanes import stream_lane_rollup
+    run = new_run_dir(spark, "lane_stream_rollup")
+    return stream_lane_rollup(spark, _stream(spark, base, "lane_hours"), run).read()
+
+
+def traffic_stream_join(spark: SparkSession, base: str) -> DataFrame:
+    """Traffic table maintained from the volume and lane streams."""
+    from roadlens.streaming.traffic import stream_traffic
+    run = new_run_dir(spark, "traffic_stream_join")
+    return stream_traffic(spark, _stream(spark, base, "volume_responses"), _stream(spark, base, "lane_hours"), run)
+
+
+def accident_stream_daily_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Accidents per local day, maintained from the export stream, each id counted once."""
+    from roadlens.streaming.accidents import stream_daily_counts
+    run = new_run_dir(spark, "accident_stream_daily_counts")
+    return stream_daily_counts(spark, _stream(spark, base, "accident_export"), run).read()
+
+
+def hourly_speed_incremental(spark: SparkSession, base: str, split: str = "2022-01-01") -> DataFrame:
+    """Hourly speed built in two deliveries (dates before `split`, then the rest), merging only changed groups."""
+    from roadlens.streaming.lanes import incremental_hourly_speed
+    run = new_run_dir(spark, "hourly_speed_incremental")
+    lanes = _lanes(spark, base)
+    early = lanes.where(F.col("dato") < split)
+    late = lanes.where(~(F.col("dato") < split) | F.col("dato").isNull())
+    return incremental_hourly_speed(spark, [("delivery-1", early), ("delivery-2", late)], run)
