@@ -449,3 +449,9 @@ def hourly_speed_incremental(spark: SparkSession, base: str, split: str = "2022-
     early = lanes.where(F.col("dato") < split)
     late = lanes.where(~(F.col("dato") < split) | F.col("dato").isNull())
     return incremental_hourly_speed(spark, [("delivery-1", early), ("delivery-2", late)], run)
+
+
+def road_data_refresh(spark: SparkSession, base: str) -> DataFrame:
+    """The whole batch from the four raw inputs to the four output tables, resumable."""
+    from roadlens.plans.refresh import refresh
+    return refresh(spark, base, new_run_dir(spark, "road_data_refresh"))

@@ -15,6 +15,15 @@ REPROJECTED_COLUMNS = CLEAN_COLUMNS[:-2] + ["lon", "lat"]
 ACCIDENT_COLUMNS = ["ulykke_id", "road_reference", "timestamp"] + REPROJECTED_COLUMNS[3:]
 DEFAULT_SINCE = "2020-01-01 00:00:00"
 
+# Reference SQL (DuckDB) for `accident_duplicates` over the raw export.
+ACCIDENT_DUPLICATES_SQL = r"""
+SELECT ulykke_id, CAST(count(*) AS BIGINT) AS copies,
+       count(DISTINCT to_json(struct_pack(vegsystemreferanse, ulykkesdato, ulykkesklokkeslett, fartsgrense_kmh,
+             vaerforhold, foreforhold, lysforhold, vegbelysning_ny, vegbredde_m, vegtype, kjorefelttype,
+             geometri))) = 1 AS identical
+FROM accident_export GROUP BY ulykke_id HAVING count(*) >= 2
+"""
+
 
 def clean_accidents(export: DataFrame, since: str = DEFAULT_SINCE) -> DataFrame:
     """Typed accidents with local wall-clock time and projected x/y, from `since` (local) on.

@@ -10,6 +10,60 @@ from roadlens.functions.time import DATE_PATTERN, hour_end_local, local_to_utc
 from roadlens.schemas import LANE_COLUMNS, LANE_KEYS, LANE_MEASURES
 
 
+# Reference SQL (DuckDB) for `hourly_speed` over the raw lane_hours table.
+HOURLY_SPEED_SQL = r"""
+WITH d AS (SELECT DISTINCT * FROM lane_hours),
+k AS (
+  SELECT * FROM d
+  WHERE trafikkregistreringspunkt IS NOT NULL AND vegreferanse IS NOT NULL AND navn IS NOT NULL
+    AND dato IS NOT NULL AND fra_tidspunkt IS NOT NULL AND til_tidspunkt IS NOT NULL
+    AND regexp_full_match(trafikkmengde, '\s*-?[0-9]+(\.[0-9]+)?\s*')
+    AND regexp_full_match(gyldige_passeringer, '\s*-?[0-9]+(\.[0-9]+)?\s*')
+    AND regexp_full_match(gjennomsnittshastighet, '\s*-?[0-9]+(\.[0-9]+)?\s*')
+    AND regexp_full_match(fraktil_85, '\s*-?[0-9]+(\.[0-9]+)?\s*')
+)
+SELECT trafikkregistreringspunkt, vegreferanse, navn, dato, fra_tidspunkt, til_tidspunkt,
+       CAST(SUM(CAST(trim(trafikkmengde) AS DOUBLE)) AS BIGINT) AS trafikkmengde,
+       CAST(SUM(CAST(trim(gyldige_passeringer) AS DOUBLE)) AS BIGINT) AS gyldige_passeringer,
+       round_even(AVG(CAST(trim(gjennomsnittshastighet) AS DOUBLE)) * 10, 0) / 10 AS gjennomsnittshastighet,
+       round_even(AVG(CAST(trim(fraktil_85) AS DOUBLE)) * 10, 0) / 10 AS fraktil_85
+FROM k
+GROUP BY trafikkregistreringspunkt, vegreferanse, navn, dato, fra_tidspunkt, til_tidspunkt
+"""
+
+# Reference SQL (DuckDB) for `lane_measure_quality`.
+LANE_MEASURE_QUALITY_SQL = r"""
+WITH v AS (
+  SELECT 'trafikkmengde' AS measure, trafikkmengde AS x FROM lane_hours
+  UNION ALL SELECT 'gyldige_passeringer', gyldige_passeringer FROM lane_hours
+  UNION ALL SELECT 'gjennomsnittshastighet', gjennomsnittshastighet FROM lane_hours
+  UNION ALL SELECT 'fraktil_85', fraktil_85 FROM lane_hours
+), c AS (
+  SELECT measure, x, regexp_full_match(x, '\s*-?[0-9]+(\.[0-9]+)?\s*') AS num FROM v
+)
+SELECT measure,
+       CAST(count(*) FILTER (WHERE x IS NULL) AS BIGINT) AS nulls,
+       CAST(count(*) FILTER (WHERE num) AS BIGINT) AS numeric,
+       CAST(count(*) FILTER (WHERE x IS NOT NULL AND NOT num) AS BIGINT) AS text,
+       CAST(count(*) FILTER (WHERE num AND CAST(trim(x) AS DOUBLE) < 0) AS BIGINT) AS negative
+FROM c GROUP BY measure
+"""
+
+# Reference SQL (DuckDB) for `station_name_history`.
+STATION_NAME_HISTORY_SQL = r"""
+WITH r AS (
+  SELECT trafikkregistreringspunkt AS trpid, navn AS name, CAST(dato AS DATE) AS d
+  FROM lane_hours
+  WHERE trafikkregistreringspunkt IS NOT NULL AND navn IS NOT NULL
+    AND regexp_full_match(dato, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+), p AS (
+  SELECT trpid, name, min(d) AS first_date, max(d) AS last_date, CAST(count(*) AS BIGINT) AS rows
+  FROM r GROUP BY trpid, name
+)
+SELECT p.*, CAST(count(*) OVER (PARTITION BY trpid) AS INTEGER) AS names FROM p
+"""
+
+
 def kept_lane_rows(lanes: DataFrame) -> DataFrame:
     """Lane rows the roll-up uses, with typed measures.
 

@@ -11,6 +11,26 @@ from roadlens.functions.text import integer_text, range_parts, strip_ws
 from roadlens.functions.time import DATE_PATTERN
 from roadlens.operators.intervals import interval_lookup
 
+# Reference SQL (DuckDB) for `speed_limit_segments` over the raw export.
+SPEED_LIMIT_SEGMENTS_SQL = r"""
+WITH a AS (
+  SELECT *, regexp_replace(vegsystemreferanse, '^\s+|\s+$', '', 'g') AS t FROM speed_limit_export
+  WHERE vegsystemreferanse IS NOT NULL AND NOT contains(vegsystemreferanse, 'KD')
+    AND NOT contains(vegsystemreferanse, 'SD')
+    AND (sluttdato IS NULL OR regexp_replace(sluttdato, '^\s+|\s+$', '', 'g') = '')
+), m AS (
+  SELECT *, regexp_full_match(t, '(\S+) (\S+) m([0-9]+)-([0-9]+)') AS ok FROM a
+)
+SELECT objekt_id, vegsystemreferanse AS vegreferanse,
+       CASE WHEN ok THEN regexp_extract(t, '^(\S+) (\S+) m([0-9]+)-([0-9]+)$', 1) END AS road,
+       CASE WHEN ok THEN regexp_extract(t, '^(\S+) (\S+) m([0-9]+)-([0-9]+)$', 2) END AS section,
+       CASE WHEN regexp_full_match(fartsgrense_kmh, '\s*-?[0-9]+\s*')
+            THEN TRY_CAST(trim(fartsgrense_kmh) AS INTEGER) END AS fartsgrense,
+       CASE WHEN ok THEN TRY_CAST(regexp_extract(t, '^(\S+) (\S+) m([0-9]+)-([0-9]+)$', 3) AS INTEGER) END AS meter_fra,
+       CASE WHEN ok THEN TRY_CAST(regexp_extract(t, '^(\S+) (\S+) m([0-9]+)-([0-9]+)$', 4) AS INTEGER) END AS meter_til
+FROM m
+"""
+
 SEGMENT_COLUMNS = ["objekt_id", "vegreferanse", "road", "section", "fartsgrense", "meter_fra", "meter_til"]
 
 
