@@ -48,6 +48,24 @@ def decimal_text(c) -> Column:
     return F.when(col.rlike(PADDED_DECIMAL_PATTERN), col.try_cast("double"))
 
 
+def decimal_exact(c, dtype: str = "decimal(18,6)") -> Column:
+    """Like `decimal_text`, but as an exact DECIMAL, for sums and means that must round exactly."""
+    col = _col(c)
+    return F.when(col.rlike(PADDED_DECIMAL_PATTERN), strip_ws(col).try_cast(dtype))
+
+
+def mean_half_even(total, count, digits: int = 1) -> Column:
+    """sum / count rounded half to even at `digits` decimals, computed on exact decimals.
+
+    A lane mean such as 60.75 is a true tie only in decimal arithmetic; a
+    binary double may land a hair below it, so the division is done as
+    DECIMAL (at 16 places) before rounding, then returned as DOUBLE.
+    """
+    t = _col(total).cast("decimal(28,6)")
+    n = _col(count).cast("decimal(10,0)")
+    return F.bround(t / n, digits).cast("double")
+
+
 def integer_text(c, dtype: str = "int") -> Column:
     """The trimmed text as an integer when it is one (and fits), else NULL."""
     s = strip_ws(c)

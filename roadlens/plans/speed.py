@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadlens.functions.text import decimal_text, is_decimal_text, round_half_even, strip_ws
+from roadlens.functions.text import decimal_exact, decimal_text, is_decimal_text, mean_half_even, strip_ws
 from roadlens.functions.time import DATE_PATTERN, hour_end_local, local_to_utc
 from roadlens.schemas import LANE_COLUMNS, LANE_KEYS, LANE_MEASURES
 
@@ -21,14 +21,29 @@ k AS (
     AND regexp_full_match(gyldige_passeringer, '\s*-?[0-9]+(\.[0-9]+)?\s*')
     AND regexp_full_match(gjennomsnittshastighet, '\s*-?[0-9]+(\.[0-9]+)?\s*')
     AND regexp_full_match(fraktil_85, '\s*-?[0-9]+(\.[0-9]+)?\s*')
+),
+g AS (
+  SELECT trafikkregistreringspunkt, vegreferanse, navn, dato, fra_tidspunkt, til_tidspunkt,
+         CAST(SUM(CAST(trim(trafikkmengde) AS DOUBLE)) AS BIGINT) AS trafikkmengde,
+         CAST(SUM(CAST(trim(gyldige_passeringer) AS DOUBLE)) AS BIGINT) AS gyldige_passeringer,
+         CAST(SUM(CAST(trim(gjennomsnittshastighet) AS DECIMAL(18,6))) * 1000000 AS HUGEINT) AS s_speed,
+         CAST(SUM(CAST(trim(fraktil_85) AS DECIMAL(18,6))) * 1000000 AS HUGEINT) AS s_p85,
+         CAST(count(*) AS HUGEINT) * 100000 AS den
+  FROM k
+  GROUP BY trafikkregistreringspunkt, vegreferanse, navn, dato, fra_tidspunkt, til_tidspunkt
+),
+q AS (
+  SELECT *, s_speed // den AS q_speed, s_speed - (s_speed // den) * den AS r_speed,
+            s_p85 // den AS q_p85, s_p85 - (s_p85 // den) * den AS r_p85
+  FROM g
 )
 SELECT trafikkregistreringspunkt, vegreferanse, navn, dato, fra_tidspunkt, til_tidspunkt,
-       CAST(SUM(CAST(trim(trafikkmengde) AS DOUBLE)) AS BIGINT) AS trafikkmengde,
-       CAST(SUM(CAST(trim(gyldige_passeringer) AS DOUBLE)) AS BIGINT) AS gyldige_passeringer,
-       round_even(AVG(CAST(trim(gjennomsnittshastighet) AS DOUBLE)) * 10, 0) / 10 AS gjennomsnittshastighet,
-       round_even(AVG(CAST(trim(fraktil_85) AS DOUBLE)) * 10, 0) / 10 AS fraktil_85
-FROM k
-GROUP BY trafikkregistreringspunkt, vegreferanse, navn, dato, fra_tidspunkt, til_tidspunkt
+       trafikkmengde, gyldige_passeringer,
+       CAST(CASE WHEN 2 * r_speed > den THEN q_speed + 1 WHEN 2 * r_speed < den THEN q_speed
+                 ELSE q_speed + q_speed % 2 END AS DOUBLE) / 10 AS gjennomsnittshastighet,
+       CAST(CASE WHEN 2 * r_p85 > den THEN q_p85 + 1 WHEN 2 * r_p85 < den THEN q_p85
+                 ELSE q_p85 + q_p85 % 2 END AS DOUBLE) / 10 AS fraktil_85
+FROM q
 """
 
 # Reference SQL (DuckDB) for `lane_measure_quality`.
@@ -45,7 +60,7 @@ SELECT measure,
        CAST(count(*) FILTER (WHERE x IS NULL) AS BIGINT) AS nulls,
        CAST(count(*) FILTER (WHERE num) AS BIGINT) AS numeric,
        CAST(count(*) FILTER (WHERE x IS NOT NULL AND NOT num) AS BIGINT) AS text,
-       CAST(count(*) FILTER (WHERE num AND CAST(trim(x) AS DOUBLE) < 0) AS BIGINT) AS negative
+       CAST(count(*) FILTER (WHERE num AND TRY_CAST(trim(x) AS DOUBLE) < 0) AS BIGINT) AS negative
 FROM c GROUP BY measure
 """
 
@@ -80,23 +95,25 @@ def kept_lane_rows(lanes: DataFrame) -> DataFrame:
     for m in LANE_MEASURES:
         spread = spread.where(is_decimal_text(m))
     deduped = spread.dropDuplicates()
-    return deduped.select(*LANE_KEYS, "felt", *[decimal_text(m).alias(m) for m in LANE_MEASURES])
+    return deduped.select(*LANE_KEYS, "felt", *[decimal_exact(m).alias(m) for m in LANE_MEASURES])
 
 
 def roll_up_lanes(kept: DataFrame) -> DataFrame:
-    """One row per station-hour key: summed counts, unweighted lane means rounded to one decimal."""
+    """One row per station-hour key: summed counts, unweighted lane means rounded
+    half to even at one decimal (exact decimal arithmetic, so ties are true ties)."""
     agg = kept.groupBy(*LANE_KEYS).agg(
         F.sum("trafikkmengde").alias("_vol"),
         F.sum("gyldige_passeringer").alias("_valid"),
-        F.avg("gjennomsnittshastighet").alias("_speed"),
-        F.avg("fraktil_85").alias("_p85"),
+        F.sum("gjennomsnittshastighet").alias("_speed"),
+        F.sum("fraktil_85").alias("_p85"),
+        F.count(F.lit(1)).alias("_n"),
     )
     return agg.select(
         *LANE_KEYS,
         F.col("_vol").cast("bigint").alias("trafikkmengde"),
         F.col("_valid").cast("bigint").alias("gyldige_passeringer"),
-        round_half_even(F.col("_speed"), 1).alias("gjennomsnittshastighet"),
-        round_half_even(F.col("_p85"), 1).alias("fraktil_85"),
+        mean_half_even(F.col("_speed"), F.col("_n"), 1).alias("gjennomsnittshastighet"),
+        mean_half_even(F.col("_p85"), F.col("_n"), 1).alias("fraktil_85"),
     )
 
 
