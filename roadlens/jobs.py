@@ -455,3 +455,20 @@ def road_data_refresh(spark: SparkSession, base: str) -> DataFrame:
     """The whole batch from the four raw inputs to the four output tables, resumable."""
     from roadlens.plans.refresh import refresh
     return refresh(spark, base, new_run_dir(spark, "road_data_refresh"))
+
+
+# ----------------------------------------------------------------- models ---
+def station_profile_clusters(spark: SparkSession, base: str) -> DataFrame:
+    from roadlens.plans import models
+    return models.station_profile_clusters(_written_traffic(spark, base, new_run_dir(spark, "profiles")))
+
+
+def hourly_volume_forecast(spark: SparkSession, base: str) -> DataFrame:
+    from roadlens.plans import models
+    return models.hourly_volume_forecast(_written_traffic(spark, base, new_run_dir(spark, "forecast")))
+
+
+def accident_risk_model(spark: SparkSession, base: str) -> DataFrame:
+    from roadlens.plans import models
+    acc, st, tr = _context_inputs(spark, base)
+    return models.accident_risk_model(acc, st, tr)
