@@ -20,14 +20,19 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+_EPOCH = "1970-01-01 00:00:00"
+
+
 def local_to_utc(ntz, zone: str = LOCAL_ZONE) -> Column:
     """Read a TIMESTAMP_NTZ as wall-clock time in `zone`, giving the UTC instant.
 
     A time that occurs twice (autumn) takes its first, summer-time instant; a
     time skipped in spring is read at the winter offset (02:30 -> 01:30 UTC).
+    The wall clock is carried as epoch microseconds (no session time zone is
+    involved) and then shifted by `to_utc_timestamp`.
     """
-    t = _col(ntz)
-    return F.make_timestamp(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.minute(t), F.second(t), F.lit(zone))
+    micros = F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), _col(ntz))
+    return F.to_utc_timestamp(F.timestamp_micros(micros), zone)
 
 
 def utc_to_local(ts, zone: str = LOCAL_ZONE) -> Column:
@@ -58,10 +63,10 @@ def hour_end_local(date_text, from_clock, to_clock) -> Column:
     til = _col(to_clock)
     rolls = (til == "24:00") | (til < fra)
     clock = F.when(til == "24:00", F.lit("00:00")).otherwise(til)
-    day = F.when(d.rlike(DATE_PATTERN), d.try_cast("date"))
-    next_day = F.when(rolls, F.date_add(day, 1)).otherwise(day)
-    ok = clock.rlike(CLOCK_PATTERN)
-    return F.when(ok, F.concat_ws(" ", next_day.cast("string"), F.concat(clock, F.lit(":00"))).try_cast("timestamp_ntz"))
+    # Length checks stand in for the full patterns; the cast rejects anything else.
+    ok = (F.length(d) == 10) & (F.length(clock) == 5)
+    local = F.concat(d, F.lit(" "), clock, F.lit(":00")).try_cast("timestamp_ntz")
+    return F.when(ok, F.when(rolls, local + F.expr("INTERVAL 1 DAY")).otherwise(local))
 
 
 def wall_clock_of(offset_text) -> Column:
@@ -70,5 +75,7 @@ def wall_clock_of(offset_text) -> Column:
     The text before the offset is kept, with 'T' read as the separator.
     """
     t = _col(offset_text)
-    local = F.regexp_extract(t, r"^([0-9]{4}-[0-9]{2}-[0-9]{2})[T ]([0-9]{2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]+)?)?)", 0)
-    return F.when(local != "", F.translate(local, "T", " ").try_cast("timestamp_ntz"))
+    sep = F.substring(t, 11, 1)
+    offset_start = F.substring(t, 20, 1)
+    ok = ((sep == "T") | (sep == " ")) & ((offset_start == "") | offset_start.isin("+", "-", "Z"))
+    return F.when(ok, F.translate(F.substring(t, 1, 19), "T", " ").try_cast("timestamp_ntz"))

@@ -77,8 +77,20 @@ def _written_traffic(spark, base, run) -> DataFrame:
     return _materialize(spark, traffic_table(spark, base), os.path.join(run, "traffic_data"))
 
 
-def _written_stations(spark, base, run) -> DataFrame:
-    return _materialize(spark, stations_table(spark, base), os.path.join(run, "stations"))
+def _written_traffic_and_stations(spark, base, run) -> tuple[DataFrame, DataFrame]:
+    """Traffic and station tables built from one pass over each raw feed.
+
+    The flattened API hours and the hour-stamped lane roll-up are written once
+    and both tables are derived from them, so neither feed is parsed twice.
+    """
+    hours, _ = volume.flatten_responses(_responses(spark, base))
+    hours = _materialize(spark, hours, os.path.join(run, "volume_hours"))
+    speed_rows = _materialize(spark, speed.with_hour_end(speed.hourly_speed(_lanes(spark, base)), ZONE),
+                              os.path.join(run, "hourly_speed"))
+    t = _materialize(spark, traffic.traffic_from(hours, speed_rows, ZONE), os.path.join(run, "traffic_data"))
+    s = _materialize(spark, stations.station_points_from(hours, speed_rows, segments_table(spark, base)),
+                     os.path.join(run, "stations"))
+    return t, s
 
 
 # --------------------------------------------------------------- loads ------
@@ -299,8 +311,7 @@ def station_series(spark, base, trpid=None, start=None, end=None, bucket="day"):
 
 
 def _traffic_and_stations(spark, base):
-    run = new_run_dir(spark, "traffic_and_stations")
-    return _written_traffic(spark, base, run), _written_stations(spark, base, run)
+    return _written_traffic_and_stations(spark, base, new_run_dir(spark, "traffic_and_stations"))
 
 
 def speeding_by_month(spark, base):
@@ -364,7 +375,8 @@ def accident_speed_limit_check(spark, base):
 def _context_inputs(spark, base):
     run = new_run_dir(spark, "accident_context")
     acc = _materialize(spark, accidents_table(spark, base), os.path.join(run, "accidents"))
-    return acc, _written_stations(spark, base, run), _written_traffic(spark, base, run)
+    t, s = _written_traffic_and_stations(spark, base, run)
+    return acc, s, t
 
 
 def accident_context(spark, base):

@@ -23,11 +23,15 @@ def station_points(responses: DataFrame, lanes: DataFrame, segments: DataFrame,
     rules, and the limit is the segment's at the station's metre. Each side is
     reduced to one row per station before the two meet.
     """
-    speed = with_hour_end(hourly_speed(lanes), zone)
+    hours, _ = flatten_responses(responses)
+    return station_points_from(hours, with_hour_end(hourly_speed(lanes), zone), segments)
+
+
+def station_points_from(hours: DataFrame, speed: DataFrame, segments: DataFrame) -> DataFrame:
+    """`station_points` from flattened API hours and hour-stamped workbook rows."""
     named = first_per_key(
         speed.select(F.col("trafikkregistreringspunkt").alias("trpid"), "timestamp", "vegreferanse", "navn"),
         ["trpid"], ["timestamp", "vegreferanse", "navn"])
-    hours, _ = flatten_responses(responses)
     placed = first_per_key(hours.select("trpid", "to_time", "lon", "lat").where(F.col("trpid").isNotNull()),
                            ["trpid"], ["to_time", "lon", "lat"])
     stations = named.join(placed, "trpid").select(

@@ -29,6 +29,17 @@ def traffic_data(responses: DataFrame, lanes: DataFrame, zone: str = "Europe/Osl
     return join_sides(volume_side(responses, zone), speed_side(lanes, zone))
 
 
+def traffic_from(hours: DataFrame, speed: DataFrame, zone: str = "Europe/Oslo") -> DataFrame:
+    """The traffic table from flattened API hours and hour-stamped workbook rows (`with_hour_end`)."""
+    from roadlens.functions.time import local_to_utc
+    from roadlens.plans.volume import latest_hours
+    v = latest_hours(hours).select("trpid", local_to_utc(F.col("to_time"), zone).alias("timestamp"), "coverage", "volume")
+    s = speed.select(F.col("trafikkregistreringspunkt").alias("trpid"), "timestamp",
+                     F.col("gjennomsnittshastighet").alias("average_speed"),
+                     F.col("fraktil_85").alias("85fractile_speed"))
+    return join_sides(v, s)
+
+
 def hour_start_local(ts="timestamp", zone: str = "Europe/Oslo"):
     """Local wall clock of the hour's start (timestamp minus one hour)."""
     return utc_to_local(F.col(ts) - F.expr("INTERVAL 1 HOUR"), zone)
