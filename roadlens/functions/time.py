@@ -40,6 +40,16 @@ def utc_to_local(ts, zone: str = LOCAL_ZONE) -> Column:
     return F.convert_timezone(None, F.lit(zone), _col(ts).cast("timestamp_ntz"))
 
 
+def hour_floor(ts) -> Column:
+    """A TIMESTAMP truncated to the whole UTC hour, whatever the session time zone."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(_col(ts)) / 3600) * 3600)
+
+
+def utc_month(ts) -> Column:
+    """First day of the UTC calendar month of a TIMESTAMP, whatever the session time zone."""
+    return F.trunc(F.to_date(utc_to_local(ts, "UTC")), "month")
+
+
 def local_date_time(date_text, clock_text) -> Column:
     """'YYYY-MM-DD' plus 'HH:MM' as TIMESTAMP_NTZ.
 

@@ -98,7 +98,10 @@ def hourly_speed(spark: SparkSession, base: str) -> DataFrame:
     """Lane rows rolled up per station-hour; exported as fully quoted CSV sorted by the six keys."""
     run = new_run_dir(spark, "hourly_speed")
     out = os.path.join(run, "hourly_speed_csv")
-    write_csv(speed.hourly_speed(_lanes(spark, base)), out, quote_all=True, sort_by=schemas.LANE_KEYS)
+    # Written once as Parquet first: the sorted export samples its input for range
+    # partitioning, which would otherwise run the roll-up twice.
+    rolled = _materialize(spark, speed.hourly_speed(_lanes(spark, base)), os.path.join(run, "hourly_speed"))
+    write_csv(rolled, out, quote_all=True, sort_by=schemas.LANE_KEYS)
     return spark.read.schema(schemas.HOURLY_SPEED).option("header", True).csv(out)
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadlens.functions.text import position_parts
+from roadlens.functions.time import hour_floor
 from roadlens.operators.intervals import interval_lookup, nearest_site
 from roadlens.plans.speed_limits import limit_at
 
@@ -60,7 +61,7 @@ def accident_context(acc: DataFrame, stations: DataFrame, traffic: DataFrame) ->
     near = nearest_site(pts, st, ["road", "section"], "metre", "_st_metre", "_st_id").select(
         "ulykke_id", F.col("_st_id").alias("trpid"),
         F.abs(F.col("metre") - F.col("_st_metre")).cast("int").alias("distance_m"),
-        (F.date_trunc("hour", F.col("timestamp")) + F.expr("INTERVAL 1 HOUR")).alias("_hour_end"))
+        (hour_floor(F.col("timestamp")) + F.expr("INTERVAL 1 HOUR")).alias("_hour_end"))
     tr = traffic.groupBy("trpid", F.col("timestamp").alias("_hour_end")).agg(
         F.max(F.struct("volume", "average_speed", "coverage")).alias("_t"))
     with_traffic = near.join(tr, ["trpid", "_hour_end"], "left")

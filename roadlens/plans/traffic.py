@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadlens.functions.time import utc_to_local
+from roadlens.functions.time import utc_month, utc_to_local
 from roadlens.plans.speed import speed_side
 from roadlens.plans.volume import volume_side
 
@@ -84,7 +84,7 @@ def _presence(responses: DataFrame, lanes: DataFrame, zone: str) -> DataFrame:
 def traffic_gaps_by_month(responses: DataFrame, lanes: DataFrame, zone: str = "Europe/Oslo") -> DataFrame:
     """Per station and UTC month of the hour start: hours on each side and on both."""
     p = _presence(responses, lanes, zone)
-    month = F.trunc(F.to_date(F.col("timestamp") - F.expr("INTERVAL 1 HOUR")), "month")
+    month = utc_month(F.col("timestamp") - F.expr("INTERVAL 1 HOUR"))
     return p.groupBy("trpid", month.alias("month")).agg(
         F.count_if(F.col("_v").isNotNull()).alias("volume_hours"),
         F.count_if(F.col("_s").isNotNull()).alias("speed_hours"),

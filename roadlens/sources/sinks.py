@@ -110,10 +110,17 @@ class VersionedTable:
         whose key occurs in `updates` leave. Merging the same updates again
         gives the same table.
         """
+        # The updates are staged once, so their plan runs a single time for both
+        # the key set and the rows.
+        staged_path = os.path.join(self.root, "staged", uuid.uuid4().hex)
+        updates.write.mode("errorifexists").parquet(staged_path)
+        staged = self.spark.read.parquet(staged_path)
+        if not self.exists():
+            return self.replace(staged, **extra)
         current = self.read()
-        update_keys = updates.select(*keys).distinct()
+        update_keys = staged.select(*keys).distinct()
         kept = current.join(update_keys, on=[current[k].eqNullSafe(update_keys[k]) for k in keys], how="left_anti")
-        merged = kept.unionByName(updates.select(*current.columns))
+        merged = kept.unionByName(staged.select(*current.columns))
         return self.replace(merged, **extra)
 
     def mark(self, **extra) -> None:
