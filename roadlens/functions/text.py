@@ -48,10 +48,18 @@ def decimal_text(c) -> Column:
     return F.when(col.rlike(PADDED_DECIMAL_PATTERN), col.try_cast("double"))
 
 
-def decimal_exact(c, dtype: str = "decimal(18,6)") -> Column:
-    """Like `decimal_text`, but as an exact DECIMAL, for sums and means that must round exactly."""
+# Lane speeds as exact decimals: up to 99999.999 km/h keeps running sums within 18
+# digits, which Spark adds as plain longs.
+SPEED_DECIMAL = "decimal(8,3)"
+
+
+def decimal_exact(c, dtype: str = SPEED_DECIMAL) -> Column:
+    """Like `decimal_text`, but as an exact DECIMAL, for sums and means that must round exactly.
+
+    The cast itself ignores surrounding white space.
+    """
     col = _col(c)
-    return F.when(col.rlike(PADDED_DECIMAL_PATTERN), strip_ws(col).try_cast(dtype))
+    return F.when(col.rlike(PADDED_DECIMAL_PATTERN), col.try_cast(dtype))
 
 
 def mean_half_even(total, count, digits: int = 1) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadlens.functions.text import decimal_exact, decimal_text, is_decimal_text, mean_half_even, strip_ws
+from roadlens.functions.text import SPEED_DECIMAL, decimal_text, is_decimal_text, mean_half_even, strip_ws
 from roadlens.functions.time import DATE_PATTERN, hour_end_local, local_to_utc
 from roadlens.schemas import LANE_COLUMNS, LANE_KEYS, LANE_MEASURES
 
@@ -95,7 +95,11 @@ def kept_lane_rows(lanes: DataFrame) -> DataFrame:
     for m in LANE_MEASURES:
         spread = spread.where(is_decimal_text(m))
     deduped = spread.dropDuplicates()
-    return deduped.select(*LANE_KEYS, "felt", *[decimal_exact(m).alias(m) for m in LANE_MEASURES])
+    # The filter above guarantees the pattern, so plain casts suffice: counts as
+    # doubles (whole numbers add exactly), speeds as exact decimals.
+    return deduped.select(*LANE_KEYS, "felt",
+                          *[F.col(m).try_cast("double").alias(m) for m in LANE_MEASURES[:2]],
+                          *[F.col(m).try_cast(SPEED_DECIMAL).alias(m) for m in LANE_MEASURES[2:]])
 
 
 def roll_up_lanes(kept: DataFrame) -> DataFrame:
@@ -123,9 +127,18 @@ def hourly_speed(lanes: DataFrame) -> DataFrame:
 
 
 def with_hour_end(speed: DataFrame, zone: str = "Europe/Oslo") -> DataFrame:
-    """Adds `timestamp`: the UTC instant at which the workbook hour ends."""
+    """Adds `timestamp`: the UTC instant at which the workbook hour ends.
+
+    The expression is tied to the summed volume (never NULL after the roll-up),
+    an aggregate output: a later join's NOT NULL filter on `timestamp` then stays
+    above the roll-up, so the clock parsing runs once per station-hour instead
+    of once per lane row in the scan stage.
+    """
     local_end = hour_end_local(F.col("dato"), F.col("fra_tidspunkt"), F.col("til_tidspunkt"))
-    return speed.withColumn("timestamp", local_to_utc(local_end, zone))
+    ts = local_to_utc(local_end, zone)
+    if "trafikkmengde" in speed.columns:
+        ts = F.when(F.col("trafikkmengde").isNotNull(), ts)
+    return speed.withColumn("timestamp", ts)
 
 
 def speed_side(lanes: DataFrame, zone: str = "Europe/Oslo") -> DataFrame:
