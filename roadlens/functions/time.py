@@ -40,6 +40,18 @@ def utc_to_local(ts, zone: str = LOCAL_ZONE) -> Column:
     return F.convert_timezone(None, F.lit(zone), _col(ts).cast("timestamp_ntz"))
 
 
+def clock_text(c) -> Column:
+    """Clock text such as '8:51' or '08:51' as 'HH:mm:ss'; NULL when unreadable.
+
+    (For a TIMESTAMP column, `date_format(c, 'HH:mm:ss')` gives the same text.)
+    """
+    col = _col(c)
+    parts = F.split(col.cast("string"), ":")
+    as_text = F.format_string("%02d:%02d:%02d", F.get(parts, 0).try_cast("int"), F.get(parts, 1).try_cast("int"),
+                              F.coalesce(F.get(parts, 2).try_cast("int"), F.lit(0)))
+    return F.when(col.rlike(r"^\s*[0-9]{1,2}:[0-9]{2}(:[0-9]{2})?\s*$"), as_text)
+
+
 def hour_floor(ts) -> Column:
     """A TIMESTAMP truncated to the whole UTC hour, whatever the session time zone."""
     return F.timestamp_seconds(F.floor(F.unix_seconds(_col(ts)) / 3600) * 3600)

@@ -123,6 +123,16 @@ class VersionedTable:
         merged = kept.unionByName(staged.select(*current.columns))
         return self.replace(merged, **extra)
 
+    def append(self, rows: DataFrame, **extra) -> str:
+        """Add rows as they are (no key check), as a new snapshot."""
+        staged_path = os.path.join(self.root, "staged", uuid.uuid4().hex)
+        rows.write.mode("errorifexists").parquet(staged_path)
+        staged = self.spark.read.parquet(staged_path)
+        if not self.exists():
+            return self.replace(staged, **extra)
+        current = self.read()
+        return self.replace(current.unionByName(staged.select(*current.columns)), **extra)
+
     def mark(self, **extra) -> None:
         """Record extra state (for example a finished batch or stage) without a new snapshot."""
         st = dict(self.state() or {})
