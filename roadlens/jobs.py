@@ -14,13 +14,19 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from roadlens import schemas
-from roadlens.plans import (accident_stats, accidents, dashboard, requests, seeds, speed, speed_limits, stations,
-                            traffic, traffic_stats, volume)
+from roadlens.plans import (accident_stats, accidents, dashboard, models, references, refresh, requests, seeds, speed,
+                            speed_limits, stations, traffic, traffic_stats, volume)
 from roadlens.session import new_run_dir
 from roadlens.sources.sinks import VersionedTable, write_csv
-from roadlens.sources.tables import read_input
+from roadlens.sources.tables import input_path, read_input
+from roadlens.streaming.accidents import stream_daily_counts
+from roadlens.streaming.common import file_stream
+from roadlens.streaming.lanes import incremental_hourly_speed, stream_lane_rollup
+from roadlens.streaming.traffic import stream_traffic
+from roadlens.streaming.volume import stream_latest_volume
 
 ZONE = "Europe/Oslo"
 
@@ -135,7 +141,6 @@ def load_traffic(spark: SparkSession, rows: DataFrame, table_root: str) -> DataF
 
 
 def _traffic_schema_with_month():
-    from pyspark.sql import types as T
     return T.StructType(schemas.TRAFFIC_DATA.fields + [T.StructField("month", T.StringType())])
 
 
@@ -327,6 +332,12 @@ def congestion_hours(spark, base):
     return traffic_stats.congestion_hours(t, s)
 
 
+def speeding_by_hour_of_day(spark, base):
+    """Per station and local hour of day: share of hours over the posted limit."""
+    t, s = _traffic_and_stations(spark, base)
+    return traffic_stats.speeding_by_hour_of_day(t, s, ZONE)
+
+
 def speed_by_limit_class(spark, base):
     t, s = _traffic_and_stations(spark, base)
     return traffic_stats.speed_by_limit_class(t, s)
@@ -387,6 +398,13 @@ def accident_context(spark, base):
     return accident_stats.accident_context(acc, st, tr)
 
 
+def accident_hour_vs_typical(spark, base):
+    """Traffic in each accident's hour against the nearest station's usual weekday-hour traffic."""
+    acc, st, tr = _context_inputs(spark, base)
+    context = accident_stats.accident_context(acc, st, tr)
+    return accident_stats.accident_hour_vs_typical(context, acc, traffic_stats.station_week_profile(tr, ZONE), ZONE)
+
+
 def weather_traffic_at_accidents(spark, base):
     acc, st, tr = _context_inputs(spark, base)
     return accident_stats.weather_traffic_at_accidents(accident_stats.accident_context(acc, st, tr), acc)
@@ -411,25 +429,16 @@ def segment_coverage_check(spark, base):
 
 
 def road_reference_parse(spark, base):
-    from roadlens.functions.text import reference_parts
-    refs = (_export(spark, base).select(F.col("vegsystemreferanse").alias("reference"))
-            .unionByName(_lanes(spark, base).select(F.col("vegreferanse").alias("reference")))
-            .where(F.col("reference").isNotNull()).distinct())
-    p = reference_parts(F.col("reference"))
-    return refs.select("reference", p["road"].alias("road"), p["section"].alias("section"),
-                       p["metre"].alias("metre"), p["side"].alias("side"), p["side_metre"].alias("side_metre"))
+    return references.road_reference_parse(_export(spark, base), _lanes(spark, base))
 
 
 # ------------------------------------------------------------- streaming ----
 def _stream(spark, base, name):
-    from roadlens.sources.tables import input_path
-    from roadlens.streaming.common import file_stream
     return file_stream(spark, input_path(base, name), schemas.RAW_INPUTS[name], files_per_batch=1)
 
 
 def volume_stream_latest(spark: SparkSession, base: str) -> DataFrame:
     """Latest hourly volume per station-hour, maintained from the response stream."""
-    from roadlens.streaming.volume import stream_latest_volume
     run = new_run_dir(spark, "volume_stream_latest")
     table = stream_latest_volume(spark, _stream(spark, base, "volume_responses"), run)
     return table.read().select("trpid", "hour_utc", "coverage", "volume", "request_id", "fetched_at")
@@ -437,28 +446,24 @@ def volume_stream_latest(spark: SparkSession, base: str) -> DataFrame:
 
 def lane_stream_rollup(spark: SparkSession, base: str) -> DataFrame:
     """Hourly speed roll-up maintained from the lane-row stream."""
-    from roadlens.streaming.lanes import stream_lane_rollup
     run = new_run_dir(spark, "lane_stream_rollup")
     return stream_lane_rollup(spark, _stream(spark, base, "lane_hours"), run).read()
 
 
 def traffic_stream_join(spark: SparkSession, base: str) -> DataFrame:
     """Traffic table maintained from the volume and lane streams."""
-    from roadlens.streaming.traffic import stream_traffic
     run = new_run_dir(spark, "traffic_stream_join")
     return stream_traffic(spark, _stream(spark, base, "volume_responses"), _stream(spark, base, "lane_hours"), run)
 
 
 def accident_stream_daily_counts(spark: SparkSession, base: str) -> DataFrame:
     """Accidents per local day, maintained from the export stream, each id counted once."""
-    from roadlens.streaming.accidents import stream_daily_counts
     run = new_run_dir(spark, "accident_stream_daily_counts")
     return stream_daily_counts(spark, _stream(spark, base, "accident_export"), run).read()
 
 
 def hourly_speed_incremental(spark: SparkSession, base: str, split: str = "2022-01-01") -> DataFrame:
     """Hourly speed built in two deliveries (dates before `split`, then the rest), merging only changed groups."""
-    from roadlens.streaming.lanes import incremental_hourly_speed
     run = new_run_dir(spark, "hourly_speed_incremental")
     lanes = _lanes(spark, base)
     early = lanes.where(F.col("dato") < split)
@@ -468,22 +473,18 @@ def hourly_speed_incremental(spark: SparkSession, base: str, split: str = "2022-
 
 def road_data_refresh(spark: SparkSession, base: str) -> DataFrame:
     """The whole batch from the four raw inputs to the four output tables, resumable."""
-    from roadlens.plans.refresh import refresh
-    return refresh(spark, base, new_run_dir(spark, "road_data_refresh"))
+    return refresh.refresh(spark, base, new_run_dir(spark, "road_data_refresh"))
 
 
 # ----------------------------------------------------------------- models ---
 def station_profile_clusters(spark: SparkSession, base: str) -> DataFrame:
-    from roadlens.plans import models
     return models.station_profile_clusters(_written_traffic(spark, base, new_run_dir(spark, "profiles")))
 
 
 def hourly_volume_forecast(spark: SparkSession, base: str) -> DataFrame:
-    from roadlens.plans import models
     return models.hourly_volume_forecast(_written_traffic(spark, base, new_run_dir(spark, "forecast")))
 
 
 def accident_risk_model(spark: SparkSession, base: str) -> DataFrame:
-    from roadlens.plans import models
     acc, st, tr = _context_inputs(spark, base)
     return models.accident_risk_model(acc, st, tr)

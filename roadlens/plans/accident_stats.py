@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadlens.functions.text import position_parts
-from roadlens.functions.time import hour_floor
+from roadlens.functions.time import hour_floor, utc_to_local
 from roadlens.operators.intervals import interval_lookup, nearest_site
 from roadlens.plans.speed_limits import limit_at
 
@@ -114,3 +114,23 @@ def accident_daily_counts(clean: DataFrame) -> DataFrame:
     return clean.groupBy(F.to_date("local_time").alias("day")).agg(
         F.count_distinct("ulykke_id").alias("accidents"),
         F.count_distinct(F.when(F.col("lighting_conditions").startswith("Mørkt"), F.col("ulykke_id"))).alias("dark"))
+
+
+def accident_hour_vs_typical(context: DataFrame, acc: DataFrame, profile: DataFrame, zone: str = "Europe/Oslo") -> DataFrame:
+    """Traffic in each accident's hour against the nearest station's usual traffic at that weekday and hour.
+
+    `context` is accident_context's result, `profile` station_week_profile's.
+    One row per accident whose nearest station delivered traffic in that hour.
+    volume_ratio is volume / typical_volume (NULL when the typical volume is 0
+    or missing); speed_diff is average_speed - typical_speed.
+    """
+    start = utc_to_local(hour_floor(F.col("timestamp")), zone)
+    when = acc.select("ulykke_id", ((F.dayofweek(start) + 5) % 7 + 1).alias("weekday"), F.hour(start).alias("hour_of_day"))
+    c = context.where(F.col("volume").isNotNull() | F.col("average_speed").isNotNull()).join(when, "ulykke_id")
+    p = profile.select("trpid", "weekday", "hour_of_day", F.col("mean_volume").alias("typical_volume"),
+                       F.col("mean_speed").alias("typical_speed"))
+    j = c.join(p, ["trpid", "weekday", "hour_of_day"], "left")
+    return j.select(
+        "ulykke_id", "trpid", "weekday", "hour_of_day", "volume", "typical_volume",
+        F.try_divide(F.col("volume"), F.col("typical_volume")).alias("volume_ratio"),
+        "average_speed", "typical_speed", (F.col("average_speed") - F.col("typical_speed")).alias("speed_diff"))

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadlens.functions.text import position_parts
+from roadlens.functions.text import is_decimal_text, position_parts
+from roadlens.functions.time import hour_end_local, local_to_utc
+from roadlens.schemas import LANE_KEYS, LANE_MEASURES
 from roadlens.operators.keys import first_per_key
-from roadlens.plans.speed import hourly_speed, with_hour_end
 from roadlens.plans.speed_limits import limit_at
 from roadlens.plans.volume import flatten_responses
 
@@ -24,7 +25,24 @@ def station_points(responses: DataFrame, lanes: DataFrame, segments: DataFrame,
     reduced to one row per station before the two meet.
     """
     hours, _ = flatten_responses(responses)
-    return station_points_from(hours, with_hour_end(hourly_speed(lanes), zone), segments)
+    return station_points_from(hours, station_hour_ends(lanes, zone), segments)
+
+
+def station_hour_ends(lanes: DataFrame, zone: str = "Europe/Oslo") -> DataFrame:
+    """Kept lane rows with their hour-end instant, enough to name and place stations.
+
+    The earliest station-hour of the roll-up is the earliest kept lane row (a
+    group exists exactly when it has a kept row, and repeats do not move a
+    minimum), so this skips the de-duplicating shuffle of the full roll-up; the
+    per-station minimum then combines partially before its small shuffle.
+    """
+    rows = lanes.select(*LANE_KEYS, *LANE_MEASURES)
+    for k in LANE_KEYS + LANE_MEASURES:
+        rows = rows.where(F.col(k).isNotNull())
+    for m in LANE_MEASURES:
+        rows = rows.where(is_decimal_text(m))
+    end = local_to_utc(hour_end_local(F.col("dato"), F.col("fra_tidspunkt"), F.col("til_tidspunkt")), zone)
+    return rows.select(*LANE_KEYS, end.alias("timestamp"))
 
 
 def station_points_from(hours: DataFrame, speed: DataFrame, segments: DataFrame) -> DataFrame:

@@ -198,3 +198,19 @@ def station_series(traffic: DataFrame, trpid: str | None = None, start=None, end
     return t.groupBy("trpid", b.alias("bucket_start")).agg(
         F.count(F.lit(1)).alias("hours"), F.sum("volume").cast("bigint").alias("volume"),
         F.avg("average_speed").alias("average_speed"), F.avg("coverage").alias("coverage"))
+
+
+def speeding_by_hour_of_day(traffic: DataFrame, stations: DataFrame, zone: str = ZONE) -> DataFrame:
+    """Per station and local hour of day: how often and by how much the mean speed exceeds the limit.
+
+    Stations without a limit are left out; hours without a speed do not count.
+    """
+    s = stations.where(F.col("speed_limit").isNotNull()).select("trpid", "speed_limit")
+    t = traffic.where(F.col("average_speed").isNotNull()).join(s, "trpid")
+    t = t.withColumn("hour_of_day", F.hour(_hour_start_local(zone)))
+    over = F.col("average_speed") - F.col("speed_limit")
+    return t.groupBy("trpid", "hour_of_day", "speed_limit").agg(
+        F.count(F.lit(1)).alias("hours"),
+        F.count_if(over > 0).alias("over_limit"),
+        (F.count_if(over > 0) / F.count(F.lit(1))).alias("share_over"),
+        F.avg(over).alias("mean_over_limit"))
