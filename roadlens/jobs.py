@@ -108,7 +108,7 @@ def hourly_speed(spark: SparkSession, base: str) -> DataFrame:
     # partitioning, which would otherwise run the roll-up twice.
     rolled = _materialize(spark, speed.hourly_speed(_lanes(spark, base)), os.path.join(run, "hourly_speed"))
     write_csv(rolled, out, quote_all=True, sort_by=schemas.LANE_KEYS)
-    return spark.read.schema(schemas.HOURLY_SPEED).option("header", True).csv(out)
+    return rolled
 
 
 def hourly_volume(spark: SparkSession, base: str) -> DataFrame:
@@ -155,9 +155,9 @@ def station_points_load(spark: SparkSession, base: str) -> DataFrame:
 def speed_limit_segments(spark: SparkSession, base: str) -> DataFrame:
     """Active main-road limit intervals; exported as CSV with a header."""
     run = new_run_dir(spark, "speed_limit_segments")
-    out = os.path.join(run, "speed_limit_segments_csv")
-    write_csv(segments_table(spark, base), out)
-    return spark.read.schema(schemas.SEGMENTS).option("header", True).csv(out)
+    segments = _materialize(spark, segments_table(spark, base), os.path.join(run, "speed_limit_segments"))
+    write_csv(segments, os.path.join(run, "speed_limit_segments_csv"))
+    return segments
 
 
 def accident_export_clean(spark: SparkSession, base: str) -> DataFrame:

@@ -15,6 +15,43 @@ REPROJECTED_COLUMNS = CLEAN_COLUMNS[:-2] + ["lon", "lat"]
 ACCIDENT_COLUMNS = ["ulykke_id", "road_reference", "timestamp"] + REPROJECTED_COLUMNS[3:]
 DEFAULT_SINCE = "2020-01-01 00:00:00"
 
+# Reference SQL (DuckDB) for `accident_export_clean` over the raw export.
+ACCIDENT_EXPORT_CLEAN_SQL = r"""
+WITH d AS (SELECT DISTINCT ON (ulykke_id) * FROM accident_export ORDER BY ulykke_id),
+c AS (
+  SELECT *,
+         CASE WHEN regexp_full_match(ulykkesdato, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+               AND regexp_full_match(coalesce(ulykkesklokkeslett, '00:00'), '[0-9]{2}:[0-9]{2}')
+              THEN TRY_CAST(ulykkesdato || ' ' || coalesce(ulykkesklokkeslett, '00:00') || ':00' AS TIMESTAMP)
+         END AS local_time
+  FROM d
+), p AS (
+  SELECT *, '^\s*POINT\s*(?:Z\s*)?\(\s*([-+]?[0-9]*\.?[0-9]+(?:[eE][-+]?[0-9]+)?)\s+([-+]?[0-9]*\.?[0-9]+(?:[eE][-+]?[0-9]+)?)(?:\s+([-+]?[0-9]*\.?[0-9]+(?:[eE][-+]?[0-9]+)?))?\s*\)\s*$' AS pat
+  FROM c WHERE local_time >= TIMESTAMP '2020-01-01 00:00:00'
+)
+SELECT ulykke_id, vegsystemreferanse AS road_reference, local_time,
+       CASE WHEN regexp_full_match(fartsgrense_kmh, '\s*-?[0-9]+\s*') THEN TRY_CAST(trim(fartsgrense_kmh) AS INTEGER) END
+         AS speed_limit,
+       vaerforhold AS weather, foreforhold AS road_conditions, lysforhold AS lighting_conditions,
+       vegbelysning_ny AS road_lights,
+       CASE WHEN regexp_full_match(vegbredde_m, '\s*-?[0-9]+([,.][0-9]+)?\s*')
+            THEN TRY_CAST(replace(trim(vegbredde_m), ',', '.') AS DOUBLE) END AS road_width,
+       vegtype AS road_type, kjorefelttype AS lane_type,
+       CASE WHEN regexp_matches(geometri, pat) THEN TRY_CAST(regexp_extract(geometri, pat, 1) AS DOUBLE) END AS x,
+       CASE WHEN regexp_matches(geometri, pat) THEN TRY_CAST(regexp_extract(geometri, pat, 2) AS DOUBLE) END AS y
+FROM p
+"""
+
+# Reference SQL (DuckDB) for `accidents_by_local_hour`, on top of the cleaned accidents.
+ACCIDENTS_BY_LOCAL_HOUR_SQL = "WITH clean AS (" + ACCIDENT_EXPORT_CLEAN_SQL + r""")
+SELECT CAST(isodow(local_time) AS INTEGER) AS weekday, CAST(hour(local_time) AS INTEGER) AS hour_of_day,
+       count(*) AS accidents,
+       count(*) FILTER (WHERE starts_with(lighting_conditions, 'Mørkt')) AS dark,
+       count(*) FILTER (WHERE road_conditions IS NOT NULL AND road_conditions NOT IN ('Tørr, bar veg', 'Ukjent'))
+         AS wet_or_icy
+FROM clean GROUP BY 1, 2
+"""
+
 # Reference SQL (DuckDB) for `accident_duplicates` over the raw export.
 ACCIDENT_DUPLICATES_SQL = r"""
 SELECT ulykke_id, CAST(count(*) AS BIGINT) AS copies,

@@ -31,6 +31,30 @@ SELECT objekt_id, vegsystemreferanse AS vegreferanse,
 FROM m
 """
 
+# Reference SQL (DuckDB) for `speed_limit_as_of` at 2019-06-01.
+SPEED_LIMIT_AS_OF_SQL = r"""
+WITH a AS (
+  SELECT *, regexp_replace(vegsystemreferanse, '^\s+|\s+$', '', 'g') AS t FROM speed_limit_export
+  WHERE vegsystemreferanse IS NOT NULL AND NOT contains(vegsystemreferanse, 'KD')
+    AND NOT contains(vegsystemreferanse, 'SD')
+), m AS (
+  SELECT *, regexp_full_match(t, '(\S+) (\S+) m([0-9]+)-([0-9]+)') AS ok,
+         CASE WHEN regexp_full_match(startdato, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN TRY_CAST(startdato AS DATE) END AS s,
+         CASE WHEN regexp_full_match(sluttdato, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN TRY_CAST(sluttdato AS DATE) END AS e
+  FROM a
+)
+SELECT objekt_id,
+       regexp_extract(t, '^(\S+) (\S+) m([0-9]+)-([0-9]+)$', 1) AS road,
+       regexp_extract(t, '^(\S+) (\S+) m([0-9]+)-([0-9]+)$', 2) AS section,
+       TRY_CAST(regexp_extract(t, '^(\S+) (\S+) m([0-9]+)-([0-9]+)$', 3) AS INTEGER) AS meter_fra,
+       TRY_CAST(regexp_extract(t, '^(\S+) (\S+) m([0-9]+)-([0-9]+)$', 4) AS INTEGER) AS meter_til,
+       CASE WHEN regexp_full_match(fartsgrense_kmh, '\s*-?[0-9]+\s*')
+            THEN TRY_CAST(trim(fartsgrense_kmh) AS INTEGER) END AS fartsgrense
+FROM m
+WHERE ok AND s IS NOT NULL AND s <= DATE '2019-06-01'
+  AND (sluttdato IS NULL OR regexp_replace(sluttdato, '^\s+|\s+$', '', 'g') = '' OR e >= DATE '2019-06-01')
+"""
+
 SEGMENT_COLUMNS = ["objekt_id", "vegreferanse", "road", "section", "fartsgrense", "meter_fra", "meter_til"]
 
 
