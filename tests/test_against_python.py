@@ -231,3 +231,86 @@ def test_request_windows_grid(spark, base):
     on_grid = {k: v for k, v in want.items() if (k[1] - dt.datetime(2020, 1, 1)).days % 4 == 0
                and k[1] <= dt.datetime(2023, 8, 30)}
     assert got_counts == on_grid
+
+
+def test_refetch_corrections_match(spark, base):
+    hours = py_volume_hours(table(base, "volume_responses"))
+    per = {}
+    for h in hours:
+        key = (h["trpid"], h["hour_utc"], h["request_id"])
+        v = -1 if h["volume"] is None else h["volume"]
+        if key not in per or v > per[key][1]:
+            per[key] = (h["fetched_at"], v, h["volume"])
+    by_hour = {}
+    for (trpid, hour, rid), (fetched, _, vol) in per.items():
+        by_hour.setdefault((trpid, hour), []).append((fetched, rid, vol))
+    want = {}
+    for (trpid, _), rs in by_hour.items():
+        if len(rs) < 2:
+            continue
+        first, last = min(rs, key=lambda r: (r[0], r[1])), max(rs, key=lambda r: (r[0], r[1]))
+        w = want.setdefault(trpid, [0, 0, 0])
+        w[0] += 1
+        w[1] += first[2] != last[2]
+        if first[2] is not None and last[2] is not None:
+            w[2] += abs(last[2] - first[2])
+    got = {r.trpid: [r.refetched_hours, r.changed_hours, r.abs_change]
+           for r in volume.refetch_corrections(read_input(spark, base, "volume_responses")).collect()}
+    assert got == want
+
+
+def test_gap_fill_matches(spark, base):
+    latest = py_latest(py_volume_hours(table(base, "volume_responses")))
+    known = {}
+    for h in latest:
+        if h["volume"] is not None:
+            known.setdefault(h["trpid"], []).append((h["hour_utc"], h["volume"]))
+    want = {}
+    for trpid, pts in known.items():
+        pts.sort()
+        for (t0, v0), (t1, v1) in zip(pts, pts[1:]):
+            k = int((t1 - t0).total_seconds() // 3600)
+            if 2 <= k <= 7:
+                for i in range(1, k):
+                    want[(trpid, t0 + dt.timedelta(hours=i))] = (v0 + (v1 - v0) * i / k, k - 1)
+    got = {(r.trpid, r.hour_utc): (r.volume, r.gap_hours) for r in
+           requests.volume_gap_fill(volume.hourly_volume_latest(read_input(spark, base, "volume_responses"))).collect()}
+    assert set(got) == set(want)
+    for k, (v, n) in want.items():
+        assert abs(got[k][0] - v) < 1e-9 and got[k][1] == n
+
+
+def test_clock_change_repeats_match(spark, base):
+    from roadlens.plans import speed as speed_plan
+    lanes = table(base, "lane_hours")
+    distinct = {tuple(r.values()) for r in lanes if r["trafikkregistreringspunkt"] is not None}
+    cols = list(lanes[0].keys())
+    keyed = {}
+    for t in distinct:
+        r = dict(zip(cols, t))
+        keyed.setdefault((r["trafikkregistreringspunkt"], r["dato"], r["fra_tidspunkt"], r["til_tidspunkt"], r["felt"]), 0)
+        keyed[(r["trafikkregistreringspunkt"], r["dato"], r["fra_tidspunkt"], r["til_tidspunkt"], r["felt"])] += 1
+    want = {}
+    for (st, dato, *_), n in keyed.items():
+        if n >= 2:
+            want[("lanes", st, dt.date.fromisoformat(dato))] = want.get(("lanes", st, dt.date.fromisoformat(dato)), 0) + 1
+    offsets = {}
+    for r in table(base, "volume_responses"):
+        trp = r["trafficData"]["trafficRegistrationPoint"]
+        if trp is None:
+            continue
+        for e in r["trafficData"]["volume"]["byHour"]["edges"] or []:
+            n = e["node"]
+            if n is None or n["total"] is None or n["total"]["coverage"] is None or n["total"]["volumeNumbers"] is None \
+                    or n["from"] is None or n["to"] is None:
+                continue
+            f = dt.datetime.fromisoformat(n["from"])
+            offsets.setdefault((trp["id"], f.replace(tzinfo=None)), set()).add(f.utcoffset())
+    for (st, local), offs in offsets.items():
+        if len(offs) >= 2:
+            key = ("api", st, local.date())
+            want[key] = want.get(key, 0) + 1
+    got_df = speed_plan.lane_clock_repeats(read_input(spark, base, "lane_hours")).unionByName(
+        volume.api_clock_repeats(read_input(spark, base, "volume_responses")))
+    got = {(r.source, r.trpid, r.local_date): r.repeats for r in got_df.collect()}
+    assert got == want
