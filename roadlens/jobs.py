@@ -210,7 +210,7 @@ def seed_accidents_typed(spark: SparkSession, base: str) -> DataFrame:
     return seeds.seed_listing(seeds.winners(_seeds(spark, base)))
 
 
-def traffic_refetch_merge(spark: SparkSession, base: str, cutoff: str = "2022-01-01 00:00:00") -> DataFrame:
+def traffic_refetch_merge(spark: SparkSession, base: str, cutoff: str = "2022-01-01T00:00:00Z") -> DataFrame:
     """Traffic from early fetches, then rows rebuilt from late re-fetches merged in by (trpid, timestamp)."""
     run = new_run_dir(spark, "traffic_refetch_merge")
     resp = _responses(spark, base)
