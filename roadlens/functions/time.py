@@ -20,9 +20,6 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-_EPOCH = "1970-01-01 00:00:00"
-
-
 def local_to_utc(ntz, zone: str = LOCAL_ZONE) -> Column:
     """Read a TIMESTAMP_NTZ as wall-clock time in `zone`, giving the UTC instant.
 
@@ -31,13 +28,34 @@ def local_to_utc(ntz, zone: str = LOCAL_ZONE) -> Column:
     The wall clock is carried as epoch microseconds (no session time zone is
     involved) and then shifted by `to_utc_timestamp`.
     """
-    micros = F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), _col(ntz))
+    t = _col(ntz)
+    # Date and clock fields of a TIMESTAMP_NTZ never involve a time zone.
+    micros = (F.unix_date(F.to_date(t)).cast("long") * F.lit(86_400_000_000)
+              + F.hour(t).cast("long") * F.lit(3_600_000_000) + F.minute(t).cast("long") * F.lit(60_000_000)
+              + (F.extract(F.lit("SECOND"), t) * F.lit(1_000_000)).cast("long"))
     return F.to_utc_timestamp(F.timestamp_micros(micros), zone)
 
 
+def _ntz_from_micros(micros) -> Column:
+    """TIMESTAMP_NTZ whose date and clock are those of `micros` read as microseconds since 1970-01-01 00:00."""
+    day_us = F.lit(86_400_000_000)
+    days = F.floor(micros / day_us)
+    d = F.date_from_unix_date(days.cast("int"))
+    rem = micros - days * day_us
+    hh = F.floor(rem / F.lit(3_600_000_000))
+    mm = F.floor((rem % F.lit(3_600_000_000)) / F.lit(60_000_000))
+    ss = ((rem % F.lit(60_000_000)) / F.lit(1_000_000)).cast("decimal(8,6)")
+    return F.make_timestamp_ntz(F.year(d), F.month(d), F.dayofmonth(d), hh.cast("int"), mm.cast("int"), ss)
+
+
 def utc_to_local(ts, zone: str = LOCAL_ZONE) -> Column:
-    """The wall-clock time in `zone` of a TIMESTAMP instant, as TIMESTAMP_NTZ."""
-    return F.convert_timezone(None, F.lit(zone), _col(ts).cast("timestamp_ntz"))
+    """The wall-clock time in `zone` of a TIMESTAMP instant, as TIMESTAMP_NTZ.
+
+    `from_utc_timestamp` shifts the instant by the zone's offset at that
+    instant; its epoch microseconds are then read field by field, so the
+    session time zone never enters.
+    """
+    return _ntz_from_micros(F.unix_micros(F.from_utc_timestamp(_col(ts), zone)))
 
 
 def clock_text(c) -> Column:
@@ -59,7 +77,7 @@ def hour_floor(ts) -> Column:
 
 def utc_month(ts) -> Column:
     """First day of the UTC calendar month of a TIMESTAMP, whatever the session time zone."""
-    return F.trunc(F.to_date(utc_to_local(ts, "UTC")), "month")
+    return F.trunc(F.to_date(_ntz_from_micros(F.unix_micros(_col(ts)))), "month")
 
 
 def local_date_time(date_text, clock_text) -> Column:

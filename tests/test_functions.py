@@ -121,3 +121,22 @@ def test_utm_to_lonlat_example_and_round_trip(spark):
     x, y = _forward_utm(rows[1].p.lon, rows[1].p.lat)
     assert abs(x - 600000.0) < 1e-3 and abs(y - 7000000.0) < 1e-3
     assert rows[2].p.lon is None
+
+
+def test_time_zone_helpers_ignore_the_session_zone(spark):
+    from roadlens.functions.time import utc_month, utc_to_local
+    local = ["2021-03-14 02:30:00", "2021-11-07 01:30:00", "2021-10-31 02:30:00", "2021-03-28 02:30:00"]
+    df = spark.createDataFrame([(s,) for s in local], "s string").select(F.col("s").cast("timestamp_ntz").alias("n"))
+    query = df.select(F.unix_micros(local_to_utc(F.col("n"))).alias("u"),
+                      utc_to_local(local_to_utc(F.col("n"))).alias("back"),
+                      utc_month(local_to_utc(F.col("n"))).alias("m"))
+    before = query.collect()
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        after = query.collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert before == after
+    # Oslo's own repeated hour maps back to its summer reading; its skipped hour comes back an hour later.
+    assert [r.back for r in before][2:] == [dt.datetime(2021, 10, 31, 2, 30), dt.datetime(2021, 3, 28, 3, 30)]
