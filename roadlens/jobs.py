@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from roadlens import schemas
+from roadlens.functions.time import utc_month
 from roadlens.plans import (accident_stats, accidents, dashboard, models, references, refresh, requests, seeds, speed,
                             speed_limits, stations, traffic, traffic_stats, volume)
 from roadlens.session import new_run_dir
@@ -135,7 +136,7 @@ def load_traffic(spark: SparkSession, rows: DataFrame, table_root: str) -> DataF
     """Merge traffic rows into the table at `table_root`: existing (trpid, timestamp)
     keys are replaced, so a rerun never appends twice."""
     table = VersionedTable(spark, table_root, schema=_traffic_schema_with_month(), partition_by=["month"])
-    rows = rows.withColumn("month", F.date_format(F.col("timestamp"), "yyyy-MM"))
+    rows = rows.withColumn("month", F.date_format(utc_month(F.col("timestamp")), "yyyy-MM"))
     table.merge(rows, ["trpid", "timestamp"])
     return table.read().drop("month")
 

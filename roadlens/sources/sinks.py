@@ -39,11 +39,12 @@ class VersionedTable:
     POINTER = "_CURRENT.json"
 
     def __init__(self, spark: SparkSession, root: str, schema: T.StructType | None = None,
-                 partition_by: list[str] | None = None):
+                 partition_by: list[str] | None = None, files_per_partition: int = 8):
         self.spark = spark
         self.root = root
         self.schema = schema
         self.partition_by = partition_by or []
+        self.files_per_partition = files_per_partition
 
     # -- pointer ---------------------------------------------------------
     def _pointer_path(self) -> str:
@@ -92,7 +93,11 @@ class VersionedTable:
         out = df
         writer_cols = list(df.columns)
         if self.partition_by:
-            out = out.repartition(*self.partition_by)
+            # Each partition value is spread over a few writers (a hash of the
+            # whole row picks one), so a large value is not written by one task
+            # and a small one does not become many tiny files.
+            spread = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(self.files_per_partition))
+            out = out.repartition(*[F.col(c) for c in self.partition_by], spread)
         writer = out.write.mode("errorifexists")
         if self.partition_by:
             writer = writer.partitionBy(*self.partition_by)
@@ -110,13 +115,13 @@ class VersionedTable:
         whose key occurs in `updates` leave. Merging the same updates again
         gives the same table.
         """
+        if not self.exists():
+            return self.replace(updates, **extra)
         # The updates are staged once, so their plan runs a single time for both
         # the key set and the rows.
         staged_path = os.path.join(self.root, "staged", uuid.uuid4().hex)
         updates.write.mode("errorifexists").parquet(staged_path)
         staged = self.spark.read.parquet(staged_path)
-        if not self.exists():
-            return self.replace(staged, **extra)
         current = self.read()
         update_keys = staged.select(*keys).distinct()
         kept = current.join(update_keys, on=[current[k].eqNullSafe(update_keys[k]) for k in keys], how="left_anti")
