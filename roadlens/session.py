@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 from datetime import datetime, timezone
 
@@ -29,6 +30,9 @@ def build_session(master: str | None = None, app_name: str = "roadlens", conf: d
     return builder.getOrCreate()
 
 
+_SCRATCH_KEY = "spark.roadlens.scratchDir"
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by spark.checkpoint.dir.
 
@@ -39,9 +43,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
+        root = spark.conf.get(_SCRATCH_KEY, None)
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder every node can reach")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder every node can reach")
+        # A single-machine session without a configured folder gets one private
+        # scratch folder, remembered in the session so every job uses the same.
+        root = tempfile.mkdtemp(prefix="roadlens-")
+        spark.conf.set(_SCRATCH_KEY, root)
     root = str(root)
     if root.startswith("file:"):
         root = root[len("file:"):]
