@@ -48,29 +48,36 @@ def decimal_text(c) -> Column:
     return F.when(col.rlike(PADDED_DECIMAL_PATTERN), col.try_cast("double"))
 
 
-# Lane speeds as exact decimals: up to 99999.999 km/h keeps running sums within 18
-# digits, which Spark adds as plain longs.
-SPEED_DECIMAL = "decimal(8,3)"
+# Lane speeds are summed exactly as whole thousandths (a long), so sums never
+# depend on the order of addition and stay on Spark's fast integer path.
+THOUSANDTHS = 1000
 
 
-def decimal_exact(c, dtype: str = SPEED_DECIMAL) -> Column:
-    """Like `decimal_text`, but as an exact DECIMAL, for sums and means that must round exactly.
+def thousandths(c) -> Column:
+    """A decimal text as a whole number of thousandths (LONG), rounded half up; NULL when not a number.
 
     The cast itself ignores surrounding white space.
     """
     col = _col(c)
+    exact = col.try_cast("decimal(21,3)")
+    return F.when(col.rlike(PADDED_DECIMAL_PATTERN), (exact * F.lit(THOUSANDTHS)).cast("long"))
+
+
+def decimal_exact(c, dtype: str = "decimal(18,6)") -> Column:
+    """Like `decimal_text`, but as an exact DECIMAL. The cast ignores surrounding white space."""
+    col = _col(c)
     return F.when(col.rlike(PADDED_DECIMAL_PATTERN), col.try_cast(dtype))
 
 
-def mean_half_even(total, count, digits: int = 1) -> Column:
-    """sum / count rounded half to even at `digits` decimals, computed on exact decimals.
+def mean_half_even(total_thousandths, count, digits: int = 1) -> Column:
+    """(sum of thousandths) / 1000 / count, rounded half to even at `digits` decimals.
 
     A lane mean such as 60.75 is a true tie only in decimal arithmetic; a
     binary double may land a hair below it, so the division is done as
-    DECIMAL (at 16 places) before rounding, then returned as DOUBLE.
+    DECIMAL (to at least 13 places) before rounding, then returned as DOUBLE.
     """
-    t = _col(total).cast("decimal(28,6)")
-    n = _col(count).cast("decimal(10,0)")
+    t = _col(total_thousandths).cast("decimal(25,0)")
+    n = (_col(count) * F.lit(THOUSANDTHS)).cast("decimal(14,0)")
     return F.bround(t / n, digits).cast("double")
 
 

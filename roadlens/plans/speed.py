@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadlens.functions.text import SPEED_DECIMAL, decimal_text, is_decimal_text, mean_half_even, strip_ws
+from roadlens.functions.text import decimal_text, is_decimal_text, mean_half_even, strip_ws, thousandths
 from roadlens.functions.time import DATE_PATTERN, hour_end_local, local_to_utc
 from roadlens.schemas import LANE_COLUMNS, LANE_KEYS, LANE_MEASURES
 
@@ -80,7 +80,7 @@ SELECT p.*, CAST(count(*) OVER (PARTITION BY trpid) AS INTEGER) AS names FROM p
 
 
 def kept_lane_rows(lanes: DataFrame) -> DataFrame:
-    """Lane rows the roll-up uses, with typed measures.
+    """Lane rows the roll-up uses, with typed measures (speeds in thousandths).
 
     Identical repeated rows count once; a row with a NULL key or any of the four
     measures not a plain decimal number is dropped. The rows are hash
@@ -95,11 +95,10 @@ def kept_lane_rows(lanes: DataFrame) -> DataFrame:
     for m in LANE_MEASURES:
         spread = spread.where(is_decimal_text(m))
     deduped = spread.dropDuplicates()
-    # The filter above guarantees the pattern, so plain casts suffice: counts as
-    # doubles (whole numbers add exactly), speeds as exact decimals.
+    # Counts as doubles (whole numbers add exactly); speeds as whole thousandths.
     return deduped.select(*LANE_KEYS, "felt",
                           *[F.col(m).try_cast("double").alias(m) for m in LANE_MEASURES[:2]],
-                          *[F.col(m).try_cast(SPEED_DECIMAL).alias(m) for m in LANE_MEASURES[2:]])
+                          *[thousandths(m).alias(m) for m in LANE_MEASURES[2:]])
 
 
 def roll_up_lanes(kept: DataFrame) -> DataFrame:
