@@ -54,13 +54,15 @@ THOUSANDTHS = 1000
 
 
 def thousandths(c) -> Column:
-    """A decimal text as a whole number of thousandths (LONG), rounded half up; NULL when not a number.
+    """A decimal text as a whole number of thousandths (LONG); NULL when not a number.
 
-    The cast itself ignores surrounding white space.
+    Exact for texts with up to three decimals (the double's error after
+    scaling stays far below one half); finer texts round to the nearest
+    thousandth. The cast ignores surrounding white space.
     """
     col = _col(c)
-    exact = col.try_cast("decimal(21,3)")
-    return F.when(col.rlike(PADDED_DECIMAL_PATTERN), (exact * F.lit(THOUSANDTHS)).cast("long"))
+    scaled = F.rint(col.try_cast("double") * F.lit(float(THOUSANDTHS)))
+    return F.when(col.rlike(PADDED_DECIMAL_PATTERN), scaled.cast("long"))
 
 
 def decimal_exact(c, dtype: str = "decimal(18,6)") -> Column:
@@ -70,15 +72,22 @@ def decimal_exact(c, dtype: str = "decimal(18,6)") -> Column:
 
 
 def mean_half_even(total_thousandths, count, digits: int = 1) -> Column:
-    """(sum of thousandths) / 1000 / count, rounded half to even at `digits` decimals.
+    """(sum of thousandths) / 1000 / count, rounded half to even at `digits` (0..3) decimals.
 
-    A lane mean such as 60.75 is a true tie only in decimal arithmetic; a
-    binary double may land a hair below it, so the division is done as
-    DECIMAL (to at least 13 places) before rounding, then returned as DOUBLE.
+    A lane mean such as 60.75 is a true tie only in exact arithmetic; a binary
+    double may land a hair below it. The rounding is therefore done on whole
+    numbers: the mean in units of 10^-digits is num / den with
+    den = count * 10^(3 - digits), and the remainder decides the rounding.
     """
-    t = _col(total_thousandths).cast("decimal(25,0)")
-    n = (_col(count) * F.lit(THOUSANDTHS)).cast("decimal(14,0)")
-    return F.bround(t / n, digits).cast("double")
+    num = _col(total_thousandths).cast("long")
+    den = _col(count).cast("long") * F.lit(10 ** (3 - digits))
+    rem = F.pmod(num, den)
+    low = (num - rem) / den  # exact: num - rem is a multiple of den
+    low = low.cast("long")
+    up = (F.when(rem * 2 > den, low + 1)
+          .when(rem * 2 < den, low)
+          .otherwise(low + F.pmod(low, F.lit(2))))
+    return up.cast("double") / F.lit(float(10 ** digits))
 
 
 def integer_text(c, dtype: str = "int") -> Column:

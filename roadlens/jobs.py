@@ -115,7 +115,9 @@ def hourly_speed(spark: SparkSession, base: str) -> DataFrame:
 def hourly_volume(spark: SparkSession, base: str) -> DataFrame:
     """Flat hourly volume rows; rejects quarantined; one CSV folder per station."""
     run = new_run_dir(spark, "hourly_volume")
-    hours, rejects = volume.flatten_responses(_responses(spark, base))
+    # One pass over the responses: tagged hours are written once, then split.
+    tagged = _materialize(spark, volume.tag_hours(_responses(spark, base)), os.path.join(run, "tagged_hours"))
+    hours, rejects = volume.split_tagged(tagged)
     rejects.write.parquet(os.path.join(run, "quarantine"))
     table = _materialize(spark, hours.select(*volume.HOURLY_VOLUME_COLUMNS), os.path.join(run, "hourly_volume"))
     write_csv(table, os.path.join(run, "by_station_csv"), partition_by=["trpid"])

@@ -33,7 +33,8 @@ def traffic_from(hours: DataFrame, speed: DataFrame, zone: str = "Europe/Oslo")
     """The traffic table from flattened API hours and hour-stamped workbook rows (`with_hour_end`)."""
     from roadlens.functions.time import local_to_utc
     from roadlens.plans.volume import latest_hours
-    v = latest_hours(hours).select("trpid", local_to_utc(F.col("to_time"), zone).alias("timestamp"), "coverage", "volume")
+    v = latest_hours(hours, ["coverage", "to_time"]).select(
+        "trpid", local_to_utc(F.col("to_time"), zone).alias("timestamp"), "coverage", "volume")
     s = speed.select(F.col("trafikkregistreringspunkt").alias("trpid"), "timestamp",
                      F.col("gjennomsnittshastighet").alias("average_speed"),
                      F.col("fraktil_85").alias("85fractile_speed"))

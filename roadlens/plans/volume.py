@@ -32,31 +32,25 @@ def _edges(responses: DataFrame) -> DataFrame:
     )
 
 
-def flatten_responses(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(hours, rejects) from raw responses.
-
-    hours: one row per delivered edge of a response with station metadata;
-    edges whose node, total, coverage or volumeNumbers is NULL are skipped.
-    Besides the published columns it carries from_text, fetched_at and
-    hour_utc (the true instant of the hour start, offset included).
+def tag_hours(responses: DataFrame) -> DataFrame:
+    """Every hour of every response in one frame, with `reason` NULL for a delivered hour.
 
-    rejects: responses without station metadata (whole), and edges whose
-    from or to is NULL or unreadable, each with a reason.
+    A response without station metadata gives one row with its reason; edges
+    whose node, total, coverage or volumeNumbers is NULL are skipped; edges
+    whose from or to is NULL or unreadable carry their reason. Building one
+    tagged frame lets a job write it once and split it into hours and rejects.
     """
     base = _edges(spread_if_few(responses))
-    bad_responses = base.where(F.col("_no_station")).select(
-        "request_id", "requested_trpid", F.lit(None).cast("string").alias("from_text"),
-        F.lit("response without trafficRegistrationPoint").alias("reason"))
-
-    exploded = base.where(~F.col("_no_station")).select(
-        "request_id", "fetched_at", "trpid", "road_reference", "lon", "lat", "requested_trpid",
-        F.explode("_edges").alias("_edge"))
+    exploded = base.select(
+        "request_id", "requested_trpid", "fetched_at", "trpid", "road_reference", "lon", "lat", "_no_station",
+        F.explode_outer(F.when(~F.col("_no_station"), F.col("_edges"))).alias("_edge"))
     node = F.col("_edge")["node"]
     total = node["total"]
-    delivered = exploded.where(node.isNotNull() & total.isNotNull() & total["coverage"].isNotNull()
-                               & total["volumeNumbers"].isNotNull())
-    parsed = delivered.select(
-        "request_id", "requested_trpid", "fetched_at", "trpid", "road_reference", "lon", "lat",
+    delivered = (node.isNotNull() & total.isNotNull() & total["coverage"].isNotNull()
+                 & total["volumeNumbers"].isNotNull())
+    kept = exploded.where(F.col("_no_station") | delivered)
+    parsed = kept.select(
+        "request_id", "requested_trpid", "fetched_at", "trpid", "road_reference", "lon", "lat", "_no_station",
         node["from"].alias("from_text"), node["to"].alias("to_text"),
         wall_clock_of(node["from"]).alias("from_time"),
         wall_clock_of(node["to"]).alias("to_time"),
@@ -64,14 +58,33 @@ def flatten_responses(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
         total["coverage"]["percentage"].alias("coverage"),
         total["volumeNumbers"]["volume"].alias("volume"),
     )
-    readable = (F.col("from_time").isNotNull() & F.col("to_time").isNotNull() & F.col("hour_utc").isNotNull())
-    hours = parsed.where(readable)
-    bad_hours = parsed.where(~readable).select(
-        "request_id", "requested_trpid", "from_text",
-        F.when(F.col("from_text").isNull(), "hour without from")
-        .when(F.col("to_text").isNull(), "hour without to")
-        .otherwise("unreadable hour bounds").alias("reason"))
-    return hours, bad_responses.unionByName(bad_hours)
+    reason = (F.when(F.col("_no_station"), "response without trafficRegistrationPoint")
+              .when(F.col("from_text").isNull(), "hour without from")
+              .when(F.col("to_text").isNull(), "hour without to")
+              .when(F.col("from_time").isNull() | F.col("to_time").isNull() | F.col("hour_utc").isNull(),
+                    "unreadable hour bounds"))
+    return parsed.withColumn("reason", reason).drop("_no_station")
+
+
+def split_tagged(tagged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(hours, rejects) from `tag_hours` output."""
+    hours = tagged.where(F.col("reason").isNull()).drop("reason")
+    rejects = tagged.where(F.col("reason").isNotNull()).select("request_id", "requested_trpid", "from_text", "reason")
+    return hours, rejects
+
+
+def flatten_responses(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(hours, rejects) from raw responses.
+
+    hours: one row per delivered edge of a response with station metadata;
+    edges whose node, total, coverage or volumeNumbers is NULL are skipped.
+    Besides the published columns it carries from_text, fetched_at and
+    hour_utc (the true instant of the hour start, offset included).
+
+    rejects: responses without station metadata (whole), and edges whose
+    from or to is NULL or unreadable, each with a reason.
+    """
+    return split_tagged(tag_hours(responses))
 
 
 def hourly_volume(responses: DataFrame) -> DataFrame:
@@ -80,23 +93,27 @@ def hourly_volume(responses: DataFrame) -> DataFrame:
     return hours.select(*HOURLY_VOLUME_COLUMNS)
 
 
-def latest_hours(hours: DataFrame) -> DataFrame:
+def latest_hours(hours: DataFrame, values: list[str] | None = None) -> DataFrame:
     """One row per (trpid, hour_utc): the latest fetch, ties to the greater
-    request_id, then (an hour held twice by one response) the greater volume."""
-    return last_per_key(hours, ["trpid", "hour_utc"], ["fetched_at", "request_id", "volume"],
-                        ["coverage", "to_time", "from_time", "road_reference", "lon", "lat"])
+    request_id, then (an hour held twice by one response) the greater volume.
+
+    `values` names the other columns to carry (fewer columns, cheaper sort).
+    """
+    values = values if values is not None else ["coverage", "to_time", "from_time", "road_reference", "lon", "lat"]
+    return last_per_key(hours, ["trpid", "hour_utc"], ["fetched_at", "request_id", "volume"], values)
 
 
 def hourly_volume_latest(responses: DataFrame) -> DataFrame:
     hours, _ = flatten_responses(responses)
-    return latest_hours(hours).select("trpid", "hour_utc", "coverage", "volume", "request_id", "fetched_at")
+    return latest_hours(hours, ["coverage"]).select("trpid", "hour_utc", "coverage", "volume", "request_id",
+                                                    "fetched_at")
 
 
 def volume_side(responses: DataFrame, zone: str = "Europe/Oslo") -> DataFrame:
     """Volume rows keyed by (trpid, timestamp): latest fetch per true hour, and
     timestamp = the hour's local end read as `zone` wall clock, in UTC."""
     hours, _ = flatten_responses(responses)
-    latest = latest_hours(hours)
+    latest = latest_hours(hours, ["coverage", "to_time"])
     return latest.select("trpid", local_to_utc(F.col("to_time"), zone).alias("timestamp"), "coverage", "volume",
                          "hour_utc")
 
