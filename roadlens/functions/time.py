@@ -20,6 +20,23 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Session time zones that are UTC under another name.
+_UTC_NAMES = {"UTC", "Etc/UTC", "GMT", "Etc/GMT", "Z", "Zulu", "Universal", "Etc/Universal", "+00:00", "Etc/Zulu"}
+
+
+def _session_is_utc() -> bool:
+    """Whether the active session's time zone is UTC, read when a plan is built.
+
+    With a UTC session the conversions take a short path built from one cast;
+    otherwise they spell out the date and clock fields so that no session time
+    zone enters. Build and run a plan in the same session setting.
+    """
+    from pyspark.sql import SparkSession
+
+    active = SparkSession.getActiveSession()
+    return active is not None and active.conf.get("spark.sql.session.timeZone") in _UTC_NAMES
+
+
 def local_to_utc(ntz, zone: str = LOCAL_ZONE) -> Column:
     """Read a TIMESTAMP_NTZ as wall-clock time in `zone`, giving the UTC instant.
 
@@ -29,6 +46,8 @@ def local_to_utc(ntz, zone: str = LOCAL_ZONE) -> Column:
     involved) and then shifted by `to_utc_timestamp`.
     """
     t = _col(ntz)
+    if _session_is_utc():
+        return F.to_utc_timestamp(t.cast("timestamp"), zone)
     # Date and clock fields of a TIMESTAMP_NTZ never involve a time zone.
     micros = (F.unix_date(F.to_date(t)).cast("long") * F.lit(86_400_000_000)
               + F.hour(t).cast("long") * F.lit(3_600_000_000) + F.minute(t).cast("long") * F.lit(60_000_000)
@@ -55,6 +74,8 @@ def utc_to_local(ts, zone: str = LOCAL_ZONE) -> Column:
     instant; its epoch microseconds are then read field by field, so the
     session time zone never enters.
     """
+    if _session_is_utc():
+        return F.from_utc_timestamp(_col(ts), zone).cast("timestamp_ntz")
     return _ntz_from_micros(F.unix_micros(F.from_utc_timestamp(_col(ts), zone)))
 
 
@@ -77,6 +98,8 @@ def hour_floor(ts) -> Column:
 
 def utc_month(ts) -> Column:
     """First day of the UTC calendar month of a TIMESTAMP, whatever the session time zone."""
+    if _session_is_utc():
+        return F.trunc(F.to_date(_col(ts)), "month")
     return F.trunc(F.to_date(_ntz_from_micros(F.unix_micros(_col(ts)))), "month")
 
 

@@ -126,15 +126,19 @@ def test_utm_to_lonlat_example_and_round_trip(spark):
 def test_time_zone_helpers_ignore_the_session_zone(spark):
     from roadlens.functions.time import utc_month, utc_to_local
     local = ["2021-03-14 02:30:00", "2021-11-07 01:30:00", "2021-10-31 02:30:00", "2021-03-28 02:30:00"]
-    df = spark.createDataFrame([(s,) for s in local], "s string").select(F.col("s").cast("timestamp_ntz").alias("n"))
-    query = df.select(F.unix_micros(local_to_utc(F.col("n"))).alias("u"),
-                      utc_to_local(local_to_utc(F.col("n"))).alias("back"),
-                      utc_month(local_to_utc(F.col("n"))).alias("m"))
-    before = query.collect()
+
+    def query():
+        df = spark.createDataFrame([(s,) for s in local], "s string").select(F.col("s").cast("timestamp_ntz").alias("n"))
+        return df.select(F.unix_micros(local_to_utc(F.col("n"))).alias("u"),
+                         utc_to_local(local_to_utc(F.col("n"))).alias("back"),
+                         utc_month(local_to_utc(F.col("n"))).alias("m"))
+
+    before = query().collect()
     old = spark.conf.get("spark.sql.session.timeZone")
     try:
+        # New York has its own clock changes on other dates than Oslo.
         spark.conf.set("spark.sql.session.timeZone", "America/New_York")
-        after = query.collect()
+        after = query().collect()
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
     assert before == after
