@@ -396,9 +396,17 @@ def _context_inputs(spark, base):
     return acc, s, t
 
 
+def _focused_context(spark, base):
+    """Accidents, stations and their context, with traffic built only for the accident hours."""
+    run = new_run_dir(spark, "accident_context")
+    acc = _materialize(spark, accidents_table(spark, base), os.path.join(run, "accidents"))
+    st = _materialize(spark, stations_table(spark, base), os.path.join(run, "stations"))
+    context = accident_stats.accident_context_from_feeds(acc, st, _responses(spark, base), _lanes(spark, base), ZONE)
+    return acc, context
+
+
 def accident_context(spark, base):
-    acc, st, tr = _context_inputs(spark, base)
-    return accident_stats.accident_context(acc, st, tr)
+    return _focused_context(spark, base)[1]
 
 
 def accident_hour_vs_typical(spark, base):
@@ -409,8 +417,8 @@ def accident_hour_vs_typical(spark, base):
 
 
 def weather_traffic_at_accidents(spark, base):
-    acc, st, tr = _context_inputs(spark, base)
-    return accident_stats.weather_traffic_at_accidents(accident_stats.accident_context(acc, st, tr), acc)
+    acc, context = _focused_context(spark, base)
+    return accident_stats.weather_traffic_at_accidents(context, acc)
 
 
 def accident_rate_near_stations(spark, base, radius: int = 500):

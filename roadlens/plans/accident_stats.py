@@ -51,17 +51,21 @@ def accident_hotspots(acc: DataFrame, n: int = 20, bin_m: int = 100) -> DataFram
                       "road", "section", "bin_from", "accidents", "dark")
 
 
-def accident_context(acc: DataFrame, stations: DataFrame, traffic: DataFrame) -> DataFrame:
-    """Each accident with its nearest station on the same road section and that
-    station's traffic in the accident's hour (the hour ending at the next full hour)."""
+def nearest_stations(acc: DataFrame, stations: DataFrame) -> DataFrame:
+    """Each placeable accident with its nearest station on the same road section
+    (ties to the smaller trpid), the distance in metres and the end of the
+    accident's hour (`_hour_end`, the next full UTC hour)."""
     a = _placed(acc.select("ulykke_id", "road_reference", "timestamp"))
     pts = a.select("ulykke_id", "timestamp", "road", "section", "metre")
     st = _placed(stations.select("trpid", "road_reference")).select(
         "road", "section", F.col("metre").alias("_st_metre"), F.col("trpid").alias("_st_id"))
-    near = nearest_site(pts, st, ["road", "section"], "metre", "_st_metre", "_st_id").select(
+    return nearest_site(pts, st, ["road", "section"], "metre", "_st_metre", "_st_id").select(
         "ulykke_id", F.col("_st_id").alias("trpid"),
         F.abs(F.col("metre") - F.col("_st_metre")).cast("int").alias("distance_m"),
         (hour_floor(F.col("timestamp")) + F.expr("INTERVAL 1 HOUR")).alias("_hour_end"))
+
+
+def _context(acc: DataFrame, near: DataFrame, traffic: DataFrame) -> DataFrame:
     tr = traffic.groupBy("trpid", F.col("timestamp").alias("_hour_end")).agg(
         F.max(F.struct("volume", "average_speed", "coverage")).alias("_t"))
     with_traffic = near.join(tr, ["trpid", "_hour_end"], "left")
@@ -70,6 +74,27 @@ def accident_context(acc: DataFrame, stations: DataFrame, traffic: DataFrame) ->
                       F.col("_t.average_speed").alias("average_speed"), F.col("_t.coverage").alias("coverage"))
 
 
+def accident_context(acc: DataFrame, stations: DataFrame, traffic: DataFrame) -> DataFrame:
+    """Each accident with its nearest station on the same road section and that
+    station's traffic in the accident's hour (the hour ending at the next full hour)."""
+    return _context(acc, nearest_stations(acc, stations), traffic)
+
+
+def accident_context_from_feeds(acc: DataFrame, stations: DataFrame, responses: DataFrame, lanes: DataFrame,
+                                zone: str = "Europe/Oslo") -> DataFrame:
+    """`accident_context`, building traffic only for the station-hours the accidents need.
+
+    The nearest stations come first; their accident hours then cut both raw
+    feeds (lane rows to those station-days, API hours to those station-hours)
+    before the roll-up and the latest-fetch aggregate, so the work follows the
+    number of accidents rather than the size of the traffic table.
+    """
+    from roadlens.plans.traffic import traffic_at
+    near = nearest_stations(acc, stations)
+    keys = near.where(F.col("trpid").isNotNull()).select("trpid", F.col("_hour_end").alias("timestamp"))
+    return _context(acc, near, traffic_at(keys, responses, lanes, zone))
+
+
 def weather_traffic_at_accidents(context: DataFrame, acc: DataFrame) -> DataFrame:
     j = context.join(acc.select("ulykke_id", "weather"), "ulykke_id")
     has = F.col("volume").isNotNull()

@@ -314,3 +314,13 @@ def test_clock_change_repeats_match(spark, base):
         volume.api_clock_repeats(read_input(spark, base, "volume_responses")))
     got = {(r.source, r.trpid, r.local_date): r.repeats for r in got_df.collect()}
     assert got == want
+
+
+def test_focused_accident_context_equals_full(spark, base):
+    acc = accidents.accidents(read_input(spark, base, "accident_export"))
+    resp, lanes = read_input(spark, base, "volume_responses"), read_input(spark, base, "lane_hours")
+    st = stations.station_points(resp, lanes, speed_limits.speed_limit_segments(read_input(spark, base, "speed_limit_export")))
+    full = accident_stats.accident_context(acc, st, traffic.traffic_data(resp, lanes))
+    focused = accident_stats.accident_context_from_feeds(acc, st, resp, lanes)
+    assert sorted(map(tuple, full.collect()), key=repr) == sorted(map(tuple, focused.collect()), key=repr)
+    assert focused.where("volume IS NOT NULL").count() > 0
