@@ -8,7 +8,7 @@ clock change, e.g. UTC).
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 LOCAL_ZONE = "Europe/Oslo"
@@ -31,8 +31,6 @@ def _session_is_utc() -> bool:
     otherwise they spell out the date and clock fields so that no session time
     zone enters. Build and run a plan in the same session setting.
     """
-    from pyspark.sql import SparkSession
-
     active = SparkSession.getActiveSession()
     return active is not None and active.conf.get("spark.sql.session.timeZone") in _UTC_NAMES
 

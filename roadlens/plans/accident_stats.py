@@ -10,6 +10,7 @@ from roadlens.functions.text import position_parts
 from roadlens.functions.time import hour_floor, utc_to_local
 from roadlens.operators.intervals import interval_lookup, nearest_site
 from roadlens.plans.speed_limits import limit_at
+from roadlens.plans.traffic import traffic_at
 
 
 def _placed(df: DataFrame, ref: str = "road_reference") -> DataFrame:
@@ -20,6 +21,8 @@ def _placed(df: DataFrame, ref: str = "road_reference") -> DataFrame:
 def accidents_by_conditions(acc: DataFrame) -> DataFrame:
     keys = ["weather", "road_conditions", "lighting_conditions"]
     counts = acc.groupBy(*keys).agg(F.count(F.lit(1)).alias("accidents"))
+    # The total runs over the aggregated combinations only (bounded by the
+    # number of distinct condition texts), not over the accidents.
     total = F.sum("accidents").over(Window.partitionBy())
     return counts.select(*keys, "accidents", (F.col("accidents") / total).alias("share"))
 
@@ -89,7 +92,6 @@ def accident_context_from_feeds(acc: DataFrame, stations: DataFrame, responses:
     before the roll-up and the latest-fetch aggregate, so the work follows the
     number of accidents rather than the size of the traffic table.
     """
-    from roadlens.plans.traffic import traffic_at
     near = nearest_stations(acc, stations)
     keys = near.where(F.col("trpid").isNotNull()).select("trpid", F.col("_hour_end").alias("timestamp"))
     return _context(acc, near, traffic_at(keys, responses, lanes, zone))

@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadlens.functions.time import utc_month, utc_to_local
-from roadlens.plans.speed import speed_side
-from roadlens.plans.volume import volume_side
+from roadlens.functions.time import local_to_utc, utc_month, utc_to_local
+from roadlens.plans.speed import hourly_speed, speed_side, with_hour_end
+from roadlens.plans.volume import flatten_responses, latest_hours, volume_side
 
 TRAFFIC_COLUMNS = ["timestamp", "trpid", "coverage", "volume", "average_speed", "85fractile_speed"]
 
@@ -31,8 +31,6 @@ def traffic_data(responses: DataFrame, lanes: DataFrame, zone: str = "Europe/Osl
 
 def traffic_from(hours: DataFrame, speed: DataFrame, zone: str = "Europe/Oslo") -> DataFrame:
     """The traffic table from flattened API hours and hour-stamped workbook rows (`with_hour_end`)."""
-    from roadlens.functions.time import local_to_utc
-    from roadlens.plans.volume import latest_hours
     v = latest_hours(hours, ["coverage", "to_time"]).select(
         "trpid", local_to_utc(F.col("to_time"), zone).alias("timestamp"), "coverage", "volume")
     s = speed.select(F.col("trafikkregistreringspunkt").alias("trpid"), "timestamp",
@@ -51,9 +49,6 @@ def traffic_at(keys: DataFrame, responses: DataFrame, lanes: DataFrame, zone: st
     of a kept hour survive the cut, so the rows for the keys equal the full
     table's.
     """
-    from roadlens.functions.time import utc_to_local
-    from roadlens.plans.speed import hourly_speed, with_hour_end
-    from roadlens.plans.volume import flatten_responses
     k = keys.select("trpid", "timestamp").distinct()
     local_day = F.to_date(utc_to_local(F.col("timestamp"), zone))
     days = (k.select(F.col("trpid").alias("trafikkregistreringspunkt"),
