@@ -11,9 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from roadlens.session import new_run_dir
 
 
+def shared_folder(spark: SparkSession, name: str) -> str:
+    """A fresh folder name below the session's shared folder."""
+    path = new_run_dir(spark, f"llm-{name}")
+    return "/" + path.lstrip("/") if path.startswith("/") else path
+
+
 def staged(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     """Write df as Parquet into a fresh shared folder and read it back."""
-    path = new_run_dir(spark, f"llm-{name}")
+    path = shared_folder(spark, name)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
