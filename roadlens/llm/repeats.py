@@ -6,8 +6,8 @@ name is unique leave, the others go on to the next length, until the threshold.
 
 Not every position starts: a repeated string of `length` bytes holds, at the same
 place in each copy, a position chosen by its own content (the least hash in a
-stretch). So only chosen positions, about one in 50, are named over half the
-length; each answers for the strings that start within a stretch before it. For
+stretch). So only chosen positions, about one in 65, are named over a third
+of the length; each answers for the strings that start within a stretch before it. For
 those that stay, all strings it answers for are first compared as one piece.
 Copies agree there, and only where they begin or end to differ are the strings
 compared one by one over the full length, one copy of each piece being enough.
@@ -20,7 +20,8 @@ what they share, which may be all. Bytes are removed even within a character.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -55,13 +56,15 @@ def chosen_positions(data: bytes, stretch: int) -> np.ndarray:
 
 
 def named_positions(data: bytes, length: int) -> Iterator[tuple[int, int, int, int]]:
-    """(name over half the length, name of the piece, first, last) for each chosen position.
+    """(name over a third of the length, name of the piece, first, last) for each chosen position.
 
     It answers for the strings that start from first to last; the piece is all they cover.
     """
     if len(data) < length:
         return
-    stretch, half, view = length // 4, length // 2, memoryview(data)
+    # The stretch in which a position is chosen, the one before it and the one after must all fit into a repeated string.
+    stretch, view = (length - GRAM + 3) // 3, memoryview(data)
+    half = length - 2 * stretch
     name = xxhash.xxh3_64_intdigest
     places = chosen_positions(data, stretch)
     firsts = np.maximum(0, np.r_[0, places[:-1] - stretch + 2])
@@ -77,32 +80,43 @@ def _signed(values: list[int]) -> pa.Array:
     return pa.array(np.array(values, dtype=np.uint64).view(np.int64))
 
 
-def repeated_only(names: list[str]) -> Callable:
-    """Of rows sorted by names, those whose names come more than once. Holds one row between batches."""
+def with_neighbours(batches: Iterator[pa.RecordBatch], names: list[str]) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray], list[np.ndarray]]]:
+    """Rows sorted by names, with whether the row before and the row after agree in the first name, in the first two, and so on.
+
+    Holds one row back between batches.
+    """
+    held, carried = None, [False] * len(names)
+    for batch in chain(batches, [None]):
+        rows = held if batch is None else batch if held is None else pa.concat_batches([held, batch])
+        if rows is None or not len(rows):
+            continue
+        columns = [rows.column(n).to_numpy(zero_copy_only=False) for n in names]
+        same = np.logical_and.accumulate([c[1:] == c[:-1] for c in columns])
+        before = [np.r_[first, s] for first, s in zip(carried, same)]
+        after = [np.r_[s, False] for s in same]
+        ready = len(rows) - (batch is not None)
+        yield rows.slice(0, ready), [b[:ready] for b in before], [a[:ready] for a in after]
+        held, carried = rows.slice(len(rows) - 1), [b[-1] for b in before]
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last, held = None, None
-        for batch in batches:
-            if not len(batch):
-                continue
-            columns = [batch.column(n).to_numpy(zero_copy_only=False) for n in names]
-            goes_on = last == tuple(c[0] for c in columns)
-            if goes_on and held is not None:
-                yield held
-            same = np.logical_and.reduce([c[1:] == c[:-1] for c in columns])
-            as_before = np.r_[goes_on, same]
-            yield batch.filter(pa.array(as_before | np.r_[same, False]))
-            last = tuple(c[-1] for c in columns)
-            held = None if as_before[-1] or (len(same) and same[-1]) else batch.slice(len(batch) - 1)
 
-    return run
+def _repeated_halves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Drops unique halves; marks pieces that come again, and one row of each different piece."""
+    for rows, before, after in with_neighbours(batches, ["half", "piece"]):
+        copied, leads, stays = before[1] | after[1], ~before[1], pa.array(before[0] | after[0])
+        rows = pa.RecordBatch.from_arrays([*rows.columns, pa.array(copied), pa.array(leads)], [*rows.schema.names, "copied", "leads"])
+        yield rows.filter(stays)
+
+
+def _repeated_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rows, before, after in with_neighbours(batches, ["half", "string"]):
+        yield rows.filter(pa.array(before[1] | after[1]))
 
 
 def _keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """body and a key of 128 bits that rows share only if id and text are equal."""
+    """id, body, and a key that rows share only if their ids and texts are equal."""
     body = F.coalesce(F.col(text_col), F.lit(""))
-    return docs.select(F.col(id_col).alias("id"), body.alias("body"), F.xxhash64(F.col(id_col), body).alias("key_a"),
-                       F.xxhash64(F.lit(1), body, F.col(id_col)).alias("key_b"))
+    return docs.select(F.col(id_col).cast("long").alias("id"), body.alias("body"),
+                       F.coalesce(F.col(id_col).cast("long"), F.xxhash64(body)).alias("key_a"), F.hash(body).alias("key_b"))
 
 
 def repeated_spans(spark: SparkSession, keyed: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -119,39 +133,34 @@ def repeated_spans(spark: SparkSession, keyed: DataFrame, length: int = LENGTH)
                     yield pa.RecordBatch.from_arrays([_signed(half), _signed(piece), part.column("key_a").take(row), part.column("key_b").take(row),
                                                       pa.array(first, pa.int32()), pa.array(last, pa.int32())], ["half", "piece", *KEY, "first", "last"])
 
-    schema = "half long, piece long, key_a long, key_b long, first int, last int"
-    named = keyed.select("body", *KEY).mapInArrow(name, schema)
-    stay = staged(spark, named.repartition("half").sortWithinPartitions("half").mapInArrow(repeated_only(["half"]), schema), "repeated-halves")
-
-    pieces = stay.groupBy("half", "piece").agg(F.count("*").alias("n"), F.min(F.struct(*KEY, "first", "last")).alias("one"))
-    pieces = staged(spark, pieces, "pieces")
-    whole = stay.join(pieces.where("n > 1").select("half", "piece"), ["half", "piece"], "left_semi")
-    covered = whole.select(*KEY, F.col("first").alias("begin"), (F.col("last") + length).alias("end"))
+    schema = "half long, piece long, key_a long, key_b int, first int, last int"
+    named = keyed.select("body", *KEY).mapInArrow(name, schema).repartition("half").sortWithinPartitions("half", "piece")
+    stay = staged(spark, named.mapInArrow(_repeated_halves, f"{schema}, copied boolean, leads boolean"), "repeated-halves")
+    covered = stay.where("copied").select(*KEY, F.col("first").alias("begin"), (F.col("last") + length).alias("end"))
 
-    # Where pieces with the same half differ, their strings are compared one by one.
-    differ = pieces.groupBy("half").agg(F.count("*").alias("kinds"), F.min("n").alias("least")).where("kinds > 1 and least = 1").select("half")
-    asked = (pieces.join(differ, "half", "left_semi").select("one.*", "half", F.least("n", F.lit(2)).cast("int").alias("copies"))
-             .groupBy(*KEY).agg(F.collect_list(F.struct("half", "first", "last", "copies")).alias("asked")))
+    # Where pieces with the same half differ, their strings are compared one by one, with one copy of each piece.
+    differ = stay.where("not copied").select("half").distinct()
+    asked = (stay.where("leads").join(differ, "half", "left_semi")
+             .groupBy(*KEY).agg(F.collect_list(F.struct("half", "first", "last", "copied")).alias("asked")))
 
     def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         digest = xxhash.xxh3_64_intdigest
         for batch in batches:
-            for text, a, b, asked in zip(batch.column("body"), batch.column("key_a"), batch.column("key_b"), batch.column("asked").to_pylist()):
+            for text, a, b, asked in zip(batch.column("body"), batch.column("key_a").to_pylist(), batch.column("key_b").to_pylist(), batch.column("asked").to_pylist()):
                 view = memoryview(text.as_py().encode())
-                for want in asked:
-                    starts = range(want["first"], want["last"] + 1)
-                    n = len(starts)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(n, want["half"])), _signed([digest(view[p:p + length]) for p in starts]), pa.array(np.full(n, a.as_py())),
-                         pa.array(np.full(n, b.as_py())), pa.array(np.arange(want["first"], want["last"] + 1, dtype=np.int32)),
-                         pa.array(np.full(n, want["copies"], dtype=np.int32))], ["half", "string", *KEY, "begin", "copies"])
-
-    schema = "half long, string long, key_a long, key_b long, begin int, copies int"
-    single = keyed.select("body", *KEY).join(asked, KEY).select("body", *KEY, "asked").mapInArrow(strings, schema)
-    again = (single.repartition("half", "string").sortWithinPartitions("half", "string")
-             .mapInArrow(repeated_only(["half", "string"]), schema))
+                counts = [w["last"] - w["first"] + 1 for w in asked]
+                begins = np.concatenate([np.arange(w["first"], w["last"] + 1, dtype=np.int32) for w in asked])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.repeat([w["half"] for w in asked], counts)), _signed([digest(view[p:p + length]) for p in begins.tolist()]),
+                     pa.array(np.full(len(begins), a)), pa.array(np.full(len(begins), b, dtype=np.int32)), pa.array(begins),
+                     pa.array(np.repeat([w["copied"] for w in asked], counts))], ["half", "string", *KEY, "begin", "copied"])
+
+    schema = "half long, string long, key_a long, key_b int, begin int, copied boolean"
+    # With the id, this reads the texts just as the removal does, so that Spark shuffles them once for both.
+    single = keyed.join(asked, KEY).select("id", "body", *KEY, "asked").mapInArrow(strings, schema)
+    again = single.repartition("half").sortWithinPartitions("half", "string").mapInArrow(_repeated_strings, schema)
     # Pieces with copies are covered already; here they only tell others that their string occurs elsewhere.
-    return covered.unionByName(again.where("copies = 1").select(*KEY, "begin", (F.col("begin") + length).alias("end")))
+    return covered.unionByName(again.where("not copied").select(*KEY, "begin", (F.col("begin") + length).alias("end")))
 
 
 def cut(data: bytes, spans: list[dict]) -> tuple[bytes, list[tuple[int, int]]]:
@@ -170,7 +179,6 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id",
     """Per row of docs: id, n_bytes, kept (the bytes left), removed (the ranges taken out)."""
     keyed = _keyed(docs, id_col, text_col)
     spans = repeated_spans(spark, keyed, length).groupBy(*KEY).agg(F.collect_set(F.struct("begin", "end")).alias("spans"))
-    kind = dict(docs.dtypes)[id_col]
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -182,7 +190,7 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id",
                                              ["id", "n_bytes", "kept", "removed"])
 
     return keyed.join(spans, KEY, "left").select("id", "body", "spans").mapInArrow(
-        apply, f"id {kind}, n_bytes long, kept binary, removed array<struct<begin: int, end: int>>")
+        apply, "id long, n_bytes long, kept binary, removed array<struct<begin: int, end: int>>")
 
 
 def documents_without_repeats(spark: SparkSession, inputs_dir: str) -> DataFrame:
