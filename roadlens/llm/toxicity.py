@@ -37,8 +37,8 @@ WORD = re.compile(r"[^\W\d_]+")
 MAX_EXAMPLES = 20_000
 MAX_TERMS = 1_024
 LEAST_TEXTS = 5
-LEAST_SHARE = 0.01  # of the texts of one label
 LEAST_ASSOCIATION = 30.0  # chi-squared with one degree of freedom: chance in about 2e7
+LEAST_EFFECT = 0.01  # chi-squared over the number of texts, which doesn't grow with the sample
 NEIGHBOURS = 25
 BLOCK = 64
 CACHED_SCORES = 100_000
@@ -156,9 +156,9 @@ def fit(spark: SparkSession, docs: DataFrame, labels: DataFrame, id_col: str = "
     spread = (with_toxic + with_clean) * (toxic + clean - with_toxic - with_clean) * F.lit(float(toxic) * clean)
     chosen = (examples.select("label", F.explode("words").alias("word")).groupBy("word")
               .agg(F.sum("label").cast("double").alias("t"), F.sum(1 - F.col("label")).cast("double").alias("c"))
-              .where((with_toxic + with_clean >= LEAST_TEXTS) & ((with_toxic >= LEAST_SHARE * toxic) | (with_clean >= LEAST_SHARE * clean)))
+              .where(with_toxic + with_clean >= LEAST_TEXTS)
               .withColumn("association", F.try_divide(F.lit(float(toxic + clean)) * cross * cross, spread))
-              .where(F.col("association") >= LEAST_ASSOCIATION).orderBy(F.desc("association"), "word").limit(max_terms))
+              .where(F.col("association") >= max(LEAST_ASSOCIATION, LEAST_EFFECT * (toxic + clean))).orderBy(F.desc("association"), "word").limit(max_terms))
     vocabulary = {r["word"]: k for k, r in enumerate(chosen.select("word").collect())}
 
     def document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
