@@ -43,6 +43,7 @@ TAIL = struct.Struct("<QQQII8s")
 MARK = b"IDSPACK1"
 NO_ID = np.iinfo(np.int64).min
 CACHED_WORDS = 500_000
+MARKS = ".,;:!?*#$%&|)(\"-"  # end a word that is otherwise letters; the tokenizer takes them apart
 
 
 def pack(ids: np.ndarray, bits: int) -> bytes:
@@ -152,12 +153,16 @@ class WordEncoder:
         # The tokenizer lowers letters one by one; lower() looks at a capital sigma's neighbours.
         words = (text if "Σ" in text or "İ" in text else text.lower()).split()
         cache = self.cache
-        missing = list({w for w in words if w not in cache})
+        missing = {w for w in words if w not in cache}
         if missing:
-            if len(cache) + len(missing) > CACHED_WORDS:
+            if len(cache) + 2 * len(missing) > CACHED_WORDS:
                 cache.clear()
-                missing = list(set(words))
-            cache.update(zip(missing, self._encode(missing)))
+                missing = set(words)
+            stems = {w: stem for w in missing if (stem := w.rstrip(MARKS)) != w and stem.isalpha()}
+            parts = {part for w in missing for part in ((stems[w], w[len(stems[w]):]) if w in stems else (w,))}
+            new = [part for part in parts if part not in cache]
+            cache.update(zip(new, self._encode(new)))
+            cache.update({w: cache[stem] + cache[w[len(stem):]] for w, stem in stems.items()})
         return np.frombuffer(b"".join([cache[w] for w in words]), dtype=np.uint32)
 
 
