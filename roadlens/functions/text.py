@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -48,46 +50,31 @@ def decimal_text(c) -> Column:
     return F.when(col.rlike(PADDED_DECIMAL_PATTERN), col.try_cast("double"))
 
 
-# Lane speeds are summed exactly as whole thousandths (a long), so sums never
-# depend on the order of addition and stay on Spark's fast integer path.
-THOUSANDTHS = 1000
-
-
-def thousandths(c) -> Column:
-    """A decimal text as a whole number of thousandths (LONG); NULL when not a number.
+def exact_decimal(c) -> Column:
+    """A decimal text as an exact number of up to 16 digits before and 12 after the point; NULL when not a number.
 
-    Exact for texts with up to three decimals (the double's error after
-    scaling stays far below one half); finer texts round to the nearest
-    thousandth. The cast ignores surrounding white space.
+    Sums of such numbers don't depend on the order of addition. The cast ignores
+    surrounding white space.
     """
     col = _col(c)
-    scaled = F.rint(col.try_cast("double") * F.lit(float(THOUSANDTHS)))
-    return F.when(col.rlike(PADDED_DECIMAL_PATTERN), scaled.cast("long"))
-
-
-def decimal_exact(c, dtype: str = "decimal(18,6)") -> Column:
-    """Like `decimal_text`, but as an exact DECIMAL. The cast ignores surrounding white space."""
-    col = _col(c)
-    return F.when(col.rlike(PADDED_DECIMAL_PATTERN), col.try_cast(dtype))
+    return F.when(col.rlike(PADDED_DECIMAL_PATTERN), col.try_cast("decimal(28,12)"))
 
 
-def mean_half_even(total_thousandths, count, digits: int = 1) -> Column:
-    """(sum of thousandths) / 1000 / count, rounded half to even at `digits` (0..3) decimals.
+def mean_half_even(total, count, digits: int = 1) -> Column:
+    """total / count, rounded half to even at `digits` decimals; total is an exact decimal.
 
     A lane mean such as 60.75 is a true tie only in exact arithmetic; a binary
-    double may land a hair below it. The rounding is therefore done on whole
-    numbers: the mean in units of 10^-digits is num / den with
-    den = count * 10^(3 - digits), and the remainder decides the rounding.
+    double may land a hair below it. So the remainder of total by count units of
+    the last digit decides the rounding.
     """
-    num = _col(total_thousandths).cast("long")
-    den = _col(count).cast("long") * F.lit(10 ** (3 - digits))
-    rem = F.pmod(num, den)
-    low = (num - rem) / den  # exact: num - rem is a multiple of den
-    low = low.cast("long")
-    up = (F.when(rem * 2 > den, low + 1)
-          .when(rem * 2 < den, low)
-          .otherwise(low + F.pmod(low, F.lit(2))))
-    return up.cast("double") / F.lit(float(10 ** digits))
+    size = F.abs(_col(total))
+    unit = _col(count).cast("decimal(18,0)") * F.lit(Decimal(1).scaleb(-digits))
+    rest = size % unit
+    low = ((size - rest) / unit).cast("long")  # exact: a multiple of unit
+    near = (F.when(rest * 2 > unit, low + 1)
+            .when(rest * 2 < unit, low)
+            .otherwise(low + low % 2))
+    return F.when(_col(total) < 0, -near).otherwise(near).cast("double") / F.lit(float(10 ** digits))
 
 
 def integer_text(c, dtype: str = "int") -> Column:

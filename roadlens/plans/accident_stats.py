@@ -122,7 +122,8 @@ def accident_rate_near_stations(acc: DataFrame, stations: DataFrame, traffic: Da
         F.col("_ts").between(F.col("_first"), F.col("_last"))).groupBy("trpid").agg(
         F.count(F.lit(1)).alias("accidents"))
     out = stations.select("trpid").join(counted, "trpid", "left").join(span.select("trpid", "volume"), "trpid", "left")
-    return out.select("trpid", F.coalesce(F.col("accidents"), F.lit(0)).alias("accidents"), "volume",
+    out = out.withColumn("accidents", F.coalesce(F.col("accidents"), F.lit(0)))
+    return out.select("trpid", "accidents", "volume",
                       F.when(F.col("volume") > 0, F.col("accidents") * 1e6 / F.col("volume"))
                       .otherwise(None).alias("per_million"))
 

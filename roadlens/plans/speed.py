@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadlens.functions.text import decimal_text, is_decimal_text, mean_half_even, strip_ws, thousandths
+from roadlens.functions.text import decimal_text, exact_decimal, is_decimal_text, mean_half_even, strip_ws
 from roadlens.functions.time import DATE_PATTERN, hour_end_local, local_to_utc
 from roadlens.schemas import LANE_COLUMNS, LANE_KEYS, LANE_MEASURES
 
@@ -80,7 +80,7 @@ SELECT p.*, CAST(count(*) OVER (PARTITION BY trpid) AS INTEGER) AS names FROM p
 
 
 def kept_lane_rows(lanes: DataFrame) -> DataFrame:
-    """Lane rows the roll-up uses, with typed measures (speeds in thousandths).
+    """Lane rows the roll-up uses, with typed measures (speeds as exact decimals).
 
     Identical repeated rows count once; a row with a NULL key or any of the four
     measures not a plain decimal number is dropped. The rows are hash
@@ -95,10 +95,10 @@ def kept_lane_rows(lanes: DataFrame) -> DataFrame:
     for m in LANE_MEASURES:
         spread = spread.where(is_decimal_text(m))
     deduped = spread.dropDuplicates()
-    # Counts as doubles (whole numbers add exactly); speeds as whole thousandths.
+    # Counts as doubles (whole numbers add exactly); speeds as exact decimals.
     return deduped.select(*LANE_KEYS, "felt",
                           *[F.col(m).try_cast("double").alias(m) for m in LANE_MEASURES[:2]],
-                          *[thousandths(m).alias(m) for m in LANE_MEASURES[2:]])
+                          *[exact_decimal(m).alias(m) for m in LANE_MEASURES[2:]])
 
 
 def roll_up_lanes(kept: DataFrame) -> DataFrame:
@@ -174,7 +174,7 @@ def lane_measure_quality(lanes: DataFrame) -> DataFrame:
 def lane_volume_share(lanes: DataFrame) -> DataFrame:
     """How each station's kept lane volume splits over its lanes."""
     per_lane = kept_lane_rows(lanes).groupBy(F.col("trafikkregistreringspunkt").alias("trpid"), "felt").agg(
-        F.sum("trafikkmengde").alias("volume"), F.avg("gjennomsnittshastighet").alias("mean_speed"))
+        F.sum("trafikkmengde").alias("volume"), F.avg("gjennomsnittshastighet").cast("double").alias("mean_speed"))
     total = per_lane.groupBy("trpid").agg(F.sum("volume").alias("_total"))
     return per_lane.join(total, "trpid").select(
         "trpid", "felt", "volume", F.try_divide(F.col("volume"), F.col("_total")).alias("share"), "mean_speed")

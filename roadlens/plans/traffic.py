@@ -44,10 +44,9 @@ def traffic_at(keys: DataFrame, responses: DataFrame, lanes: DataFrame, zone: st
 
     Lane rows are cut to the station and local dates an hour ending at the
     key can carry (the end's date, or the day before for an hour ending at
-    midnight); API hours to start instants from two hours before the key to
-    the key itself (covering the clock changes). Whole groups and all fetches
-    of a kept hour survive the cut, so the rows for the keys equal the full
-    table's.
+    midnight); API hours to those that end at the key in any of their fetches,
+    however long they last. Whole groups and all fetches of a kept hour survive
+    the cut, so the rows for the keys equal the full table's.
     """
     k = keys.select("trpid", "timestamp").distinct()
     local_day = F.to_date(utc_to_local(F.col("timestamp"), zone))
@@ -55,19 +54,13 @@ def traffic_at(keys: DataFrame, responses: DataFrame, lanes: DataFrame, zone: st
                      F.explode(F.array(local_day, F.date_sub(local_day, 1))).alias("_day"))
             .select("trafikkregistreringspunkt", F.col("_day").cast("string").alias("dato")).distinct())
     lanes_cut = lanes.join(days, ["trafikkregistreringspunkt", "dato"], "left_semi")
-    starts = k.select("trpid", F.explode(F.array(
-        F.col("timestamp") - F.expr("INTERVAL 2 HOURS"), F.col("timestamp") - F.expr("INTERVAL 1 HOUR"),
-        F.col("timestamp"))).alias("hour_utc")).distinct()
     hours, _ = flatten_responses(responses)
+    ends = hours.select("trpid", "hour_utc", local_to_utc(F.col("to_time"), zone).alias("timestamp"))
+    starts = ends.join(k, ["trpid", "timestamp"], "left_semi").select("trpid", "hour_utc").distinct()
     hours_cut = hours.join(starts, ["trpid", "hour_utc"], "left_semi")
     return traffic_from(hours_cut, with_hour_end(hourly_speed(lanes_cut), zone), zone)
 
 
-def hour_start_local(ts="timestamp", zone: str = "Europe/Oslo"):
-    """Local wall clock of the hour's start (timestamp minus one hour)."""
-    return utc_to_local(F.col(ts) - F.expr("INTERVAL 1 HOUR"), zone)
-
-
 def _key_sets(responses: DataFrame, lanes: DataFrame, zone: str):
     v = volume_side(responses, zone).select("trpid", "timestamp", "coverage", "volume")
     s = speed_side(lanes, zone).select("trpid", "timestamp", F.col("lane_volume"))
