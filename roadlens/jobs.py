@@ -21,6 +21,7 @@ from roadlens.functions.time import utc_month
 from roadlens.plans import (accident_stats, accidents, dashboard, models, references, refresh, requests, seeds, speed,
                             speed_limits, stations, traffic, traffic_stats, volume)
 from roadlens.session import new_run_dir
+from roadlens.sources.responses import read_response_files
 from roadlens.sources.sinks import VersionedTable, write_csv
 from roadlens.sources.tables import input_path, read_input
 from roadlens.streaming.accidents import stream_daily_counts
@@ -124,6 +125,15 @@ def hourly_volume(spark: SparkSession, base: str) -> DataFrame:
     return table
 
 
+def import_response_files(spark: SparkSession, path: str, root: str) -> DataFrame:
+    """Flat hourly volume from saved response files; unreadable files and hours are quarantined under `root`."""
+    responses, unreadable = read_response_files(spark, path)
+    unreadable.write.parquet(os.path.join(root, "quarantine", "files"))
+    hours, rejects = volume.flatten_responses(responses)
+    rejects.write.parquet(os.path.join(root, "quarantine", "hours"))
+    return hours.select(*volume.HOURLY_VOLUME_COLUMNS)
+
+
 def hourly_volume_latest(spark: SparkSession, base: str) -> DataFrame:
     return volume.hourly_volume_latest(_responses(spark, base))
 
@@ -189,9 +199,12 @@ def seed_import_upsert(spark: SparkSession, base: str) -> DataFrame:
 
 
 def import_seeds(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Upsert seed documents into the typed collections under `root`; returns the winners."""
-    parsed, rejects = seeds.parse_documents(docs)
-    rejects.write.mode("append").parquet(os.path.join(root, "quarantine"))
+    """Upsert seed documents into the typed collections under `root`; returns the winners.
+
+    Rejected documents are kept in the table `quarantine`, once for each line.
+    """
+    _, rejects = seeds.parse_documents(docs)
+    VersionedTable(spark, os.path.join(root, "quarantine")).merge(rejects, ["line_no"])
     incoming = _materialize(spark, seeds.winners(docs), os.path.join(root, "incoming", os.urandom(6).hex()))
     ledger = VersionedTable(spark, os.path.join(root, "documents"))
     if ledger.exists():

@@ -47,8 +47,10 @@ def station_hour_ends(lanes: DataFrame, zone: str = "Europe/Oslo") -> DataFrame:
 
 def station_points_from(hours: DataFrame, speed: DataFrame, segments: DataFrame) -> DataFrame:
     """`station_points` from flattened API hours and hour-stamped workbook rows."""
+    # A row without a readable time can't be the earliest.
     named = first_per_key(
-        speed.select(F.col("trafikkregistreringspunkt").alias("trpid"), "timestamp", "vegreferanse", "navn"),
+        speed.where(F.col("timestamp").isNotNull())
+        .select(F.col("trafikkregistreringspunkt").alias("trpid"), "timestamp", "vegreferanse", "navn"),
         ["trpid"], ["timestamp", "vegreferanse", "navn"])
     placed = first_per_key(hours.select("trpid", "to_time", "lon", "lat").where(F.col("trpid").isNotNull()),
                            ["trpid"], ["to_time", "lon", "lat"])

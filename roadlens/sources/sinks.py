@@ -9,7 +9,6 @@ mix, and rerunning a merge with the same rows leaves the same table.
 
 from __future__ import annotations
 
-import json
 import os
 import uuid
 
@@ -17,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from roadlens.sources import shared_files
+
 
 def write_csv(df: DataFrame, path: str, *, quote_all: bool = False, sort_by: list[str] | None = None,
               partition_by: list[str] | None = None, mode: str = "errorifexists") -> None:
@@ -39,12 +40,11 @@ class VersionedTable:
     POINTER = "_CURRENT.json"
 
     def __init__(self, spark: SparkSession, root: str, schema: T.StructType | None = None,
-                 partition_by: list[str] | None = None, files_per_partition: int = 8):
+                 partition_by: list[str] | None = None):
         self.spark = spark
         self.root = root
         self.schema = schema
         self.partition_by = partition_by or []
-        self.files_per_partition = files_per_partition
 
     # -- pointer ---------------------------------------------------------
     def _pointer_path(self) -> str:
@@ -52,20 +52,10 @@ class VersionedTable:
 
     def state(self) -> dict | None:
         """The pointer contents ({'snapshot': path, 'batch': n, ...}) or None for a new table."""
-        try:
-            with open(self._pointer_path(), encoding="utf-8") as fh:
-                return json.load(fh)
-        except FileNotFoundError:
-            return None
+        return shared_files.read_json(self.spark, self._pointer_path())
 
     def _switch(self, state: dict) -> None:
-        os.makedirs(self.root, exist_ok=True)
-        tmp = os.path.join(self.root, f".pointer-{uuid.uuid4().hex}")
-        with open(tmp, "w", encoding="utf-8") as fh:
-            json.dump(state, fh)
-            fh.flush()
-            os.fsync(fh.fileno())
-        os.replace(tmp, self._pointer_path())
+        shared_files.write_json(self.spark, self._pointer_path(), state)
 
     # -- reading ---------------------------------------------------------
     def exists(self) -> bool:
@@ -93,11 +83,9 @@ class VersionedTable:
         out = df
         writer_cols = list(df.columns)
         if self.partition_by:
-            # Each partition value is spread over a few writers (a hash of the
-            # whole row picks one), so a large value is not written by one task
-            # and a small one does not become many tiny files.
-            spread = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(self.files_per_partition))
-            out = out.repartition(*[F.col(c) for c in self.partition_by], spread)
+            # Rebalancing splits a large value over as many writers as its size asks
+            # for, and puts small values together, so files are of even size.
+            out = out.hint("rebalance", *[F.col(c) for c in self.partition_by])
         writer = out.write.mode("errorifexists")
         if self.partition_by:
             writer = writer.partitionBy(*self.partition_by)

@@ -1,8 +1,11 @@
 import os
+import re
 
 from roadlens import jobs
-from roadlens.plans.refresh import refresh
-from roadlens.sources.tables import read_input
+from roadlens.plans.refresh import INPUTS, refresh
+from roadlens.schemas import ACCIDENT_EXPORT, LANE_KEYS, LANE_MEASURES
+from roadlens.sources.sinks import VersionedTable
+from roadlens.sources.tables import input_path, read_input
 
 
 def test_refresh_resumes_after_a_stop(spark, data_dir, scratch):
@@ -30,3 +33,37 @@ def test_traffic_load_rerun_does_not_append_twice(spark, data_dir, scratch):
     once = jobs.load_traffic(spark, jobs.traffic_table(spark, base), root).count()
     twice = jobs.load_traffic(spark, jobs.traffic_table(spark, base), root).count()
     assert once == twice == jobs.traffic_table(spark, base).count()
+
+
+def test_seed_rejects_are_kept_once(spark, scratch):
+    # Made-up seed documents for the test: one good, one cut off, one without an id.
+    docs = spark.createDataFrame([(0, "accidents", '{"_id": {"$oid": "a1"}}'), (1, "accidents", '{"_id": {"$o'),
+                                  (2, "accidents", '{"weather": "x"}')], "line_no long, collection string, body string")
+    for _ in range(2):
+        jobs.import_seeds(spark, docs, scratch)
+    rejects = VersionedTable(spark, os.path.join(scratch, "quarantine")).read()
+    assert sorted((r.line_no, r.reason) for r in rejects.collect()) == [
+        (1, "body is not a JSON document"), (2, "no text _id.$oid")]
+
+
+def test_refresh_records_rejected_rows_and_takes_in_changed_inputs(spark, data_dir, scratch):
+    inputs, out = os.path.join(scratch, "in"), os.path.join(scratch, "out")
+    source = os.path.join(data_dir, "sf0.001")
+    for name in INPUTS:
+        read_input(spark, source, name).write.parquet(input_path(inputs, name))
+    before = {r.table: r.rows for r in refresh(spark, inputs, out).collect()}
+    # Rows made up for the test: a readable accident and one without a date.
+    more = [(-1, "RV1 S1D1 m5", "2021-05-01", "10:00"), (-2, "RV1 S1D1 m5", None, "10:00")]
+    new = spark.createDataFrame([r + (None,) * 9 for r in more], ACCIDENT_EXPORT)
+    new.write.mode("append").parquet(input_path(inputs, "accident_export"))
+    after = {r.table: r.rows for r in refresh(spark, inputs, out).collect()}
+    assert after == before | {"accidents": before["accidents"] + 1}
+    rejected = {name: spark.read.parquet(os.path.join(out, "quarantine", name)) for name in INPUTS}
+    accidents = {r.ulykke_id: r["_reason"] for r in rejected["accident_export"].collect()}
+    assert accidents[-2] == "date or time is missing or unreadable" and -1 not in accidents
+
+    lanes = [r.asDict() for r in read_input(spark, source, "lane_hours").collect()]
+    number = re.compile(r"\s*[-+]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*")
+    unusable = sum(any(r[k] is None for k in LANE_KEYS + LANE_MEASURES) or not all(number.fullmatch(r[m]) for m in LANE_MEASURES)
+                   for r in lanes)
+    assert rejected["lane_hours"].count() == unusable > 0
