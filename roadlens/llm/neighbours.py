@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from roadlens.llm.staging import read_table, staged
+from roadlens.llm.staging import even_sample, read_table, staged
 
 SAMPLE_ROWS = 16_384
 TREES = 8
@@ -153,7 +153,7 @@ def nearest(spark: SparkSession, vectors: DataFrame, queries: DataFrame, count:
     """
     rows = staged(spark, usable_vectors(vectors, id_col, vector_col), "vectors")
     asked = usable_vectors(queries, id_col, vector_col).select(F.col("id").alias("query_id"), "vector")
-    sample = rows.orderBy(F.xxhash64("id"), "id").limit(sample_rows).select("vector").toPandas()["vector"]
+    sample = even_sample(rows.select("id", "vector"), "id", sample_rows).select("vector").toPandas()["vector"]
     empty = spark.createDataFrame([], "query_id long, rank int, id long, score double")
     if not len(sample):
         return empty

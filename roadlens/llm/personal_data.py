@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadlens.llm.staging import read_table
+from roadlens.llm.staging import even_sample, read_table
 
 KINDS = ("email", "ip", "card", "phone")
 OTHER = "other"
@@ -187,7 +187,7 @@ def fit(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sample_
             if found:
                 yield pa.RecordBatch.from_pylist([{"piece": p, "begin": a, "end": b, "spans": [f"{k}:{x}:{y}" for k, x, y in s]} for p, a, b, s in found])
 
-    sample = docs.select(F.col(text_col).alias("body"), F.xxhash64(F.col(id_col)).alias("order")).orderBy("order", "body").limit(sample_documents)
+    sample = even_sample(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("body")), "id", sample_documents)
     examples = (sample.select("body").mapInArrow(gather, "piece string, begin long, end long, spans array<string>")
                 .dropDuplicates(["piece"]).orderBy(F.xxhash64("piece")).limit(sample_documents).collect())
     model = SegmentModel()

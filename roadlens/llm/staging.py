@@ -7,6 +7,7 @@ a re-read and never a result.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roadlens.session import new_run_dir
 
@@ -27,3 +28,15 @@ def staged(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A whole input table, `<folder>/<name>.parquet`."""
     return spark.read.parquet(f"{folder}/{name}.parquet")
+
+
+def even_sample(df: DataFrame, key: str, size: int) -> DataFrame:
+    """At most size rows of df, those whose key hashes lowest; ties by the other columns.
+
+    Rows whose hash can't be among the lowest are left out where they are read,
+    so what reaches the one task that picks the sample doesn't grow with df.
+    """
+    share = (2 * size + 1_000) / max(df.count(), 1)
+    highest = min(2**63 - 1, int(-(2**63) + share * 2**64))
+    others = [c for c in df.columns if c != key]
+    return df.where(F.xxhash64(key) <= F.lit(highest)).orderBy(F.xxhash64(key), *others).limit(size)

@@ -5,7 +5,10 @@ import random
 import numpy as np
 import pytest
 
+from pyspark.sql import functions as F
+
 from roadlens.llm import mixing, neighbours, personal_data, sharding, toxicity
+from roadlens.llm.staging import even_sample
 
 
 def targets(sizes, weights=(1, 2, 3), most=3):
@@ -121,3 +124,10 @@ def test_neighbours_against_full_comparison(spark):
         hits += len(set(want.tolist()) & {r.id for r in own})
     assert hits >= 0.9 * 75 * 20 and len(found) == 75 * 20
     assert neighbours.nearest(spark, table.limit(0), table).count() == 0
+
+
+def test_even_sample_takes_the_lowest_hashes(spark):
+    rows = spark.range(20_000).withColumn("body", F.lit("x"))
+    want = [r.id for r in rows.orderBy(F.xxhash64("id")).limit(50).collect()]
+    assert [r.id for r in even_sample(rows, "id", 50).collect()] == want
+    assert even_sample(rows.limit(7), "id", 50).count() == 7 and even_sample(rows.limit(0), "id", 50).count() == 0
