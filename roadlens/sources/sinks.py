@@ -22,8 +22,9 @@ from roadlens.sources import shared_files
 def write_csv(df: DataFrame, path: str, *, quote_all: bool = False, sort_by: list[str] | None = None,
               partition_by: list[str] | None = None, mode: str = "errorifexists") -> None:
     """Write CSV with a header. `sort_by` gives a globally sorted export (range
-    partitioned, then sorted within each file); `partition_by` writes one folder per value."""
-    out = df
+    partitioned, then sorted within each file); `partition_by` writes one folder per value,
+    with as many files as its size asks for."""
+    out = df.hint("rebalance", *[F.col(c) for c in partition_by]) if partition_by else df
     if sort_by:
         out = out.orderBy(*sort_by)
     writer = out.write.mode(mode).option("header", True).option("escape", '"')
