@@ -1,16 +1,19 @@
-"""Toxicity scores from the nearest labelled examples by TF-IDF cosine.
-
-The classifier is fitted on a bounded sample of labelled texts. Its vocabulary
-holds the words that go with either label beyond chance; how many documents hold
-each word is counted over the whole corpus. Example vectors lie in an inverted
-index cut into blocks, with each word's largest weight in each block. A search
-bounds every block's best cosine from these, visits blocks from the highest
-bound down, and stops when no block can beat the neighbours found, so its result
-is that of a full comparison. Neighbours vote by their distance; votes are
-weighted so that the sample's shares of the labels equal those of all labels.
-
-Defined results: null and empty texts, and texts without a vocabulary word, get
-the share of toxic examples among examples without one. Equal example vectors
+"""Toxicity scores from the nearest labelled examples by weighted TF-IDF cosine.
+
+The classifier is fitted on a bounded sample of labelled texts, with every word
+in them. How many documents hold each word is counted over the whole corpus. A
+word also weighs by how strongly it goes with either label in the sample: no word
+is left out for being rare, and the many neutral ones don't drown the telling
+ones. Example vectors lie in an inverted index with each word's largest weight. A
+search adds up a text's heavy words; the largest weights bound what its light ones
+can still add, and only examples that this could lift among the nearest are
+compared in full, so its result is that of a full comparison. Neighbours vote by
+their cosine over their distance; votes are weighted so that the sample's shares of the labels equal
+those of all labels.
+
+Defined results: a word that is exactly as frequent under both labels has no
+weight. Null and empty texts, and texts without a weighted word of the examples,
+get the share of toxic examples among examples without one. Equal example vectors
 count as one neighbour with the sum of their votes; ties go to the vector first
 in order. Repeated label rows count once, and as toxic if any says so. Without
 any usable label every score is 0. Input columns named score, predicted or
@@ -19,14 +22,15 @@ evidence are replaced.
 
 from __future__ import annotations
 
-import math
+import pickle
 import re
-from collections import Counter, defaultdict
+import zlib
+from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,13 +39,11 @@ from roadlens.llm.staging import read_table, staged
 
 WORD = re.compile(r"[^\W\d_]+")
 MAX_EXAMPLES = 20_000
-MAX_TERMS = 1_024
-LEAST_TEXTS = 5
-LEAST_ASSOCIATION = 30.0  # chi-squared with one degree of freedom: chance in about 2e7
-LEAST_EFFECT = 0.01  # chi-squared over the number of texts, which doesn't grow with the sample
+ASSOCIATION_POWER = 1.5  # of chi-squared, in a word's weight
 NEIGHBOURS = 25
-BLOCK = 64
-CACHED_SCORES = 100_000
+SLACK = 0.03  # of cosine that a text's lightest words may add together
+ROUNDING = 1e-5  # more than single precision can lose in a cosine
+EVIDENCE = 0.9  # of a text's squared length
 
 
 def in_fit(id_col: str) -> F.Column:
@@ -49,76 +51,99 @@ def in_fit(id_col: str) -> F.Column:
     return F.crc32(F.col(id_col).cast("string").cast("binary")) % 5 != 0
 
 
-def _weights(counts: dict[int, int], idf: np.ndarray) -> dict[int, float]:
-    raw = {t: (1 + math.log(n)) * float(idf[t]) for t, n in counts.items()}
-    length = math.sqrt(sum(w * w for w in raw.values()))
-    return {t: w / length for t, w in raw.items()}
+Example = tuple[np.ndarray, np.ndarray, float, float]
 
 
-@dataclass
 class NearestExamples:
-    """vocabulary: word to number. examples: (word counts, toxic votes, clean votes) of each different vector."""
-
-    vocabulary: dict[str, int]
-    idf: np.ndarray
-    examples: list[tuple[dict[int, int], float, float]]
-    blank: float
-    neighbours: int = NEIGHBOURS
-    cache: dict[tuple, tuple[float, list[str]]] = field(default_factory=dict, repr=False)
-
-    def __post_init__(self) -> None:
-        vectors = [_weights(c, self.idf) for c, _, _ in self.examples]
-        # Similar examples next to each other make the blocks' bounds tight.
-        order = sorted(range(len(vectors)), key=lambda i: (sorted(vectors[i], key=lambda t: (-vectors[i][t], t)), i))
-        self.toxic = np.array([self.examples[i][1] for i in order])
-        self.clean = np.array([self.examples[i][2] for i in order])
-        self.n_blocks = -(-len(order) // BLOCK)
-        self.most = np.zeros((len(self.idf), self.n_blocks))
-        postings: dict[tuple[int, int], tuple[list[int], list[float]]] = defaultdict(lambda: ([], []))
-        for place, i in enumerate(order):
-            for t, w in vectors[i].items():
-                rows, weights = postings[t, place // BLOCK]
-                rows.append(place % BLOCK)
-                weights.append(w)
-                self.most[t, place // BLOCK] = max(self.most[t, place // BLOCK], w)
-        self.postings = {k: (np.array(r), np.array(w)) for k, (r, w) in postings.items()}
-
-    def nearest(self, counts: dict[int, int]) -> tuple[np.ndarray, np.ndarray]:
+    """vocabulary: word to number. weights: of each word, above 0. examples: (words, counts, toxic votes, clean votes) of each different vector."""
+
+    def __init__(self, vocabulary: dict[str, int], weights: np.ndarray, examples: list[Example], blank: float, neighbours: int = NEIGHBOURS):
+        self.vocabulary, self.weights, self.blank, self.neighbours = vocabulary, weights, blank, neighbours
+        self.examples, self.starts = examples, None
+
+    def __getstate__(self) -> bytes:
+        """Without the index and compressed: every executor keeps a copy on disk."""
+        parts = self.vocabulary, self.weights, self.examples, self.blank, self.neighbours
+        return zlib.compress(pickle.dumps(parts, pickle.HIGHEST_PROTOCOL), 1)
+
+    def __setstate__(self, state: bytes) -> None:
+        vocabulary, weights, examples, blank, neighbours = pickle.loads(zlib.decompress(state))
+        self.__init__(vocabulary, weights, examples, blank, neighbours)
+
+    def _index(self) -> None:
+        """Made at the first search, so that only the processes that search hold it."""
+        examples, weights = self.examples, self.weights
+        vectors = [self.vector(terms, counts) for terms, counts, _, _ in examples]
+        self.toxic = np.array([e[2] for e in examples])
+        self.clean = np.array([e[3] for e in examples])
+        self.starts = np.cumsum([0, *[len(v) for v in vectors]])
+        self.terms = np.concatenate([np.zeros(0, np.int64), *[e[0] for e in examples]]).astype(np.int64)
+        self.values = np.concatenate([np.zeros(0), *vectors])
+        # The same by word: which examples hold it, and its weight there.
+        by = np.argsort(self.terms, kind="stable")
+        self.holders = np.repeat(np.arange(len(examples)), np.diff(self.starts))[by]
+        self.held = self.values[by].astype(np.float32)
+        self.of_term = np.searchsorted(self.terms[by], np.arange(len(weights) + 1))
+        self.highest = np.zeros(len(weights))
+        np.maximum.at(self.highest, self.terms, self.values)
+
+    def vector(self, terms: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """The weights of a text's words, of length 1 together."""
+        raw = (1 + np.log(counts)) * self.weights[terms]
+        return raw / np.sqrt(raw @ raw)
+
+    def nearest(self, terms: np.ndarray, query: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(example, cosine) of the nearest examples with a common word, exact."""
-        query = _weights(counts, self.idf)
-        terms = list(query)
-        bounds = np.array([query[t] for t in terms]) @ self.most[terms]
-        found, scores, worst = np.zeros(0, dtype=np.int64), np.zeros(0), 0.0
-        for block in np.argsort(-bounds, kind="stable").tolist():
-            if bounds[block] <= 0 or bounds[block] < worst - 1e-9:
-                break
-            own = np.zeros(BLOCK)
-            for t in terms:
-                if posting := self.postings.get((t, block)):
-                    own[posting[0]] += query[t] * posting[1]
-            hit = np.flatnonzero(own > 0)
-            found, scores = np.concatenate([found, hit + block * BLOCK]), np.concatenate([scores, own[hit]])
-            best = np.lexsort((found, -np.round(scores, 12)))[:self.neighbours]
-            found, scores = found[best], scores[best]
-            worst = scores[-1] if len(scores) == self.neighbours else 0.0
-        return found, scores
+        if self.starts is None:
+            self._index()
+        if not len(self.toxic):
+            return np.zeros(0, dtype=np.int64), np.zeros(0)
+        reach = query * self.highest[terms]
+        by_reach = np.argsort(reach)
+        rest = np.cumsum(reach[by_reach])
+        n_light = int(np.searchsorted(rest, SLACK))
+        left = float(rest[n_light - 1]) if n_light else 0.0
+        sums = np.zeros(len(self.toxic), dtype=np.float32)
+        self._add(sums, terms, query, by_reach[n_light:])
+        last = max(0, len(sums) - self.neighbours)
+        worst = float(np.partition(sums, last)[last])
+        if worst <= left:  # too few examples share a heavy word
+            self._add(sums, terms, query, by_reach[:n_light])
+            worst, left = float(np.partition(sums, last)[last]), 0.0
+        found = np.flatnonzero((sums >= worst - left - ROUNDING) & (sums + left > 0))
+        if not len(found):
+            return found, np.zeros(0)
+        sizes = self.starts[found + 1] - self.starts[found]
+        begins = np.cumsum(sizes) - sizes
+        at = np.arange(sizes.sum()) + np.repeat(self.starts[found] - begins, sizes)
+        own = np.zeros(len(self.weights))
+        own[terms] = query
+        scores = np.add.reduceat(self.values[at] * own[self.terms[at]], begins)
+        best = np.lexsort((found, -np.round(scores, 12)))[:self.neighbours]
+        best = best[scores[best] > 0]
+        return found[best], scores[best]
+
+    def _add(self, sums: np.ndarray, terms: np.ndarray, query: np.ndarray, chosen: np.ndarray) -> None:
+        begins, ends = self.of_term[terms[chosen]].tolist(), self.of_term[terms[chosen] + 1].tolist()
+        for q, a, b in zip(query[chosen].astype(np.float32), begins, ends):
+            sums[self.holders[a:b]] += q * self.held[a:b]
 
     def score(self, text: str | None) -> tuple[float, list[str]]:
-        """The chance that a text is toxic, and its words that the decision rests on."""
+        """The chance that a text is toxic, and its words that make up most of its vector."""
         known = self.vocabulary
-        words = Counter(w for w in WORD.findall((text or "").lower()) if w in known)
+        words = {w: n for w, n in Counter(WORD.findall((text or "").lower())).items() if w in known}
         if not words:
             return self.blank, []
-        key = tuple(sorted(words.items()))
-        if key not in self.cache:
-            found, cosine = self.nearest({known[w]: n for w, n in words.items()})
-            votes = 1 / (1.1 - np.minimum(cosine, 1.0))
-            toxic, clean = float(votes @ self.toxic[found]), float(votes @ self.clean[found])
-            if len(self.cache) >= CACHED_SCORES:
-                self.cache.clear()
-            # One vote of the examples without a word steadies small neighbourhoods.
-            self.cache[key] = (toxic + self.blank) / (toxic + clean + 1), sorted(words)
-        return self.cache[key]
+        terms = np.array([known[w] for w in words])
+        query = self.vector(terms, np.array(list(words.values())))
+        found, cosine = self.nearest(terms, query)
+        votes = np.minimum(cosine, 1.0) / (1.1 - np.minimum(cosine, 1.0))
+        toxic, clean = float(votes @ self.toxic[found]), float(votes @ self.clean[found])
+        heaviest = np.argsort(-query, kind="stable")
+        decisive = heaviest[:int(np.searchsorted(np.cumsum(query[heaviest] ** 2), EVIDENCE)) + 1]
+        names = list(words)
+        # A tenth of a vote of the examples without a word steadies faint likenesses.
+        return (toxic + 0.1 * self.blank) / (toxic + clean + 0.1), sorted(names[k] for k in decisive.tolist())
 
 
 def _sampled_labels(spark: SparkSession, labels: DataFrame, id_col: str, label_col: str, max_examples: int) -> tuple[DataFrame, dict[int, float]]:
@@ -133,8 +158,8 @@ def _sampled_labels(spark: SparkSession, labels: DataFrame, id_col: str, label_c
 
 
 def fit(spark: SparkSession, docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
-        max_examples: int = MAX_EXAMPLES, max_terms: int = MAX_TERMS) -> NearestExamples:
-    """Learn from at most max_examples labelled documents and max_terms words; word counts cover all of docs."""
+        max_examples: int = MAX_EXAMPLES) -> NearestExamples:
+    """Learn from all words of at most max_examples labelled documents; document counts cover all of docs."""
     sample, stands_for = _sampled_labels(spark, labels, id_col, label_col, max_examples)
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("body"))
     # The sample holds at most max_examples ids and labels, so each task can have all of it.
@@ -151,34 +176,43 @@ def fit(spark: SparkSession, docs: DataFrame, labels: DataFrame, id_col: str = "
     examples = staged(spark, found.dropDuplicates(["digest", "label"]), "examples")
     n = {r["label"]: r["n"] for r in examples.groupBy("label").agg(F.count("*").alias("n")).collect()}
     toxic, clean = n.get(1, 0), n.get(0, 0)
-    with_toxic, with_clean = F.col("t"), F.col("c")
-    cross = with_toxic * (clean - with_clean) - with_clean * (toxic - with_toxic)
-    spread = (with_toxic + with_clean) * (toxic + clean - with_toxic - with_clean) * F.lit(float(toxic) * clean)
-    chosen = (examples.select("label", F.explode("words").alias("word")).groupBy("word")
-              .agg(F.sum("label").cast("double").alias("t"), F.sum(1 - F.col("label")).cast("double").alias("c"))
-              .where(with_toxic + with_clean >= LEAST_TEXTS)
-              .withColumn("association", F.try_divide(F.lit(float(toxic + clean)) * cross * cross, spread))
-              .where(F.col("association") >= max(LEAST_ASSOCIATION, LEAST_EFFECT * (toxic + clean))).orderBy(F.desc("association"), "word").limit(max_terms))
-    vocabulary = {r["word"]: k for k, r in enumerate(chosen.select("word").collect())}
+    held = (examples.select("label", F.explode("words").alias("word")).groupBy("word")
+            .agg(F.sum("label").cast("double").alias("t"), F.sum(1 - F.col("label")).cast("double").alias("c"))
+            .where(F.col("t") * clean != F.col("c") * toxic).orderBy("word").toArrow())
+    t, c = held.column("t").to_numpy(), held.column("c").to_numpy()
+    spread = (t + c) * (toxic + clean - t - c) * toxic * clean
+    association = (toxic + clean) * (t * clean - c * toxic) ** 2 / spread
+    names = held.column("word").combine_chunks()
+    shared = spark.sparkContext.broadcast({w: k for k, w in enumerate(names.to_pylist())})
 
     def document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, held = 0, np.zeros(len(vocabulary), dtype=np.int64)
+        vocabulary = shared.value
+        rows, holding = 0, np.zeros(len(vocabulary), dtype=np.int64)
         for batch in batches:
             rows += len(batch)
             for text in batch.column("body").to_pylist():
-                for word in vocabulary.keys() & set(WORD.findall(text.lower())):
-                    held[vocabulary[word]] += 1
-        yield pa.RecordBatch.from_arrays([pa.array([-1, *range(len(held))], pa.int32()), pa.array([rows, *held.tolist()], pa.int64())], ["term", "n"])
-
-    totals = {r["term"]: r["n"] for r in texts.select("body").mapInArrow(document_counts, "term int, n long").groupBy("term").agg(F.sum("n").alias("n")).collect()}
-    idf = np.array([math.log((1 + totals[-1]) / (1 + totals[k])) + 1 for k in range(len(vocabulary))])
-    pairs = F.filter(F.arrays_zip("words", "counts"), lambda x: x["words"].isin(list(vocabulary)))
-    votes: dict[tuple, list[float]] = defaultdict(lambda: [0.0, 0.0])
-    for row in examples.select("label", pairs.alias("pairs")).toLocalIterator():
-        key = tuple(sorted((vocabulary[p["words"]], p["counts"]) for p in row["pairs"]))
-        votes[key][row["label"]] += stands_for[row["label"]]
-    blank = votes.pop((), [1.0, 0.0])
-    return NearestExamples(vocabulary, idf, [(dict(k), t, c) for k, (c, t) in sorted(votes.items())], blank[1] / max(sum(blank), 1e-9))
+                holding[[vocabulary[w] for w in set(WORD.findall(text.lower())) if w in vocabulary]] += 1
+        terms = np.flatnonzero(holding)
+        yield pa.RecordBatch.from_arrays([pa.array(np.r_[-1, terms], pa.int32()), pa.array(np.r_[rows, holding[terms]], pa.int64())], ["term", "n"])
+
+    totals = texts.select("body").mapInArrow(document_counts, "term int, n long").groupBy("term").agg(F.sum("n").alias("n")).toArrow()
+    documents = np.zeros(len(names) + 1)  # the last place, -1, has the number of all
+    documents[totals.column("term").to_numpy()] = totals.column("n").to_numpy()
+    weights = (np.log((1 + documents[-1]) / (1 + documents[:-1])) + 1) * association ** ASSOCIATION_POWER
+
+    votes: dict[bytes, list[float]] = {}
+    for batch in examples.orderBy("digest", "label").select("label", "words", "counts").toArrow().combine_chunks().to_batches():
+        terms = pc.fill_null(pc.index_in(batch.column("words").flatten(), value_set=names), -1).to_numpy(zero_copy_only=False)
+        counts = batch.column("counts").flatten().to_numpy(zero_copy_only=False)
+        ends = np.cumsum(pc.list_value_length(batch.column("words")).to_numpy(zero_copy_only=False))
+        for label, a, b in zip(batch.column("label").to_pylist(), [0, *ends.tolist()], ends.tolist()):
+            known = a + np.flatnonzero(terms[a:b] >= 0)
+            known = known[np.argsort(terms[known])]
+            key = np.stack([terms[known], counts[known]]).astype(np.int32).tobytes()
+            votes.setdefault(key, [0.0, 0.0])[label] += stands_for[label]
+    blank = votes.pop(b"", [1.0, 0.0])
+    vectors = [(*np.frombuffer(k, np.int32).reshape(2, -1), t, c) for k, (c, t) in votes.items()]
+    return NearestExamples(shared.value, weights, vectors, blank[1] / max(sum(blank), 1e-9))
 
 
 def score(spark: SparkSession, docs: DataFrame, model: NearestExamples, text_col: str = "text") -> DataFrame:

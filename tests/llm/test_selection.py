@@ -59,21 +59,24 @@ def test_places_are_permuted_one_to_one():
 
 def test_index_search_equals_full_comparison():
     rng = random.Random(2)
-    examples = [({t: rng.randint(1, 3) for t in rng.sample(range(30), rng.randint(1, 6))}, rng.random(), 1.0) for _ in range(700)]
-    model = toxicity.NearestExamples({str(t): t for t in range(30)}, np.linspace(1, 5, 30), examples, 0.1)
-    dense = np.zeros((700, 30))
-    for place in range(700):  # the model keeps the examples in an order of its own
-        for t in range(30):
-            for rows, weights in [model.postings.get((t, place // toxicity.BLOCK), (np.zeros(0, int), np.zeros(0)))]:
-                for w in weights[rows == place % toxicity.BLOCK]:
-                    dense[place, t] = w
+    weights = np.linspace(1, 5, 30) ** 3
+    examples = []
+    for _ in range(700):
+        terms = np.array(rng.sample(range(30), rng.randint(1, 6)))
+        examples.append((terms, np.array([rng.randint(1, 3) for _ in terms]), rng.random(), 1.0))
+    model = toxicity.NearestExamples({str(t): t for t in range(30)}, weights, examples, 0.1)
+
+    def dense(terms, counts):
+        row = np.zeros(30)
+        row[terms] = (1 + np.log(counts)) * weights[terms]
+        return row / np.linalg.norm(row)
+
+    rows = np.array([dense(terms, counts) for terms, counts, _, _ in examples])
     for _ in range(60):
-        counts = {t: rng.randint(1, 4) for t in rng.sample(range(30), rng.randint(1, 8))}
-        query = np.zeros(30)
-        for t, w in toxicity._weights(counts, model.idf).items():
-            query[t] = w
-        want = np.sort(dense @ query)[::-1][:model.neighbours]
-        assert model.nearest(counts)[1] == pytest.approx(want[want > 0])
+        terms = np.array(rng.sample(range(30), rng.randint(1, 8)))
+        counts = np.array([rng.randint(1, 4) for _ in terms])
+        want = np.sort(rows @ dense(terms, counts))[::-1][:model.neighbours]
+        assert model.nearest(terms, model.vector(terms, counts))[1] == pytest.approx(want[want > 0])
 
 
 def test_toxicity_on_held_out_documents(spark):
@@ -94,6 +97,19 @@ def test_toxicity_on_held_out_documents(spark):
     assert {r.score for r in toxicity.score(spark, docs.limit(3), none).collect()} == {0.0}
 
 
+def test_toxicity_from_few_examples(spark):
+    rng = random.Random(5)
+    telling = ["nasty", "vile", "awful"]
+    rows = [(k, " ".join(["".join(rng.choice("abcdef") for _ in range(3)) for _ in range(40)] + (telling[k % 3:][:2] if k % 7 == 0 else [])), int(k % 7 == 0))
+            for k in range(90)]
+    docs = spark.createDataFrame([(k, t) for k, t, _ in rows], "doc_id long, text string")
+    model = toxicity.fit(spark, docs, spark.createDataFrame([(k, y) for k, _, y in rows], "doc_id long, toxic int"))
+    for word in telling:
+        score, evidence = model.score(f"abc fed {word} cab")
+        assert score >= 0.5 and word in evidence
+    assert model.score("abc fed cab")[0] < 0.5
+
+
 def test_personal_data_in_other_formats(spark):
     # Invented numbers; the cards pass the check digit.
     cards = ["4111111111111111", "5500005555555559"]
