@@ -198,13 +198,25 @@ def fit(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sample_
     return model
 
 
+def parts_between(begin: int, end: int, spans: list[Span]) -> Iterator[tuple[int, int]]:
+    """What spans, ordered by begin, leave of a stretch."""
+    for _, a, b in spans:
+        if a < end and b > begin:
+            if a > begin:
+                yield begin, a
+            begin = b
+    if begin < end:
+        yield begin, end
+
+
 def all_spans(text: str, model: SegmentModel) -> tuple[list[Span], list[Span]]:
     """(spans in the fixed formats, these and the model's further ones that touch none of them)."""
     fixed = fixed_formats(text)
     more: list[Span] = []
     for m in STRETCH.finditer(text):
-        if m.end() - m.start() >= LEAST_DIGITS and not any(a < m.end() and b > m.start() for _, a, b in fixed):
-            more += model.best(text, *m.span())
+        for begin, end in parts_between(*m.span(), fixed):
+            if end - begin >= LEAST_DIGITS:
+                more += model.best(text, begin, end)
     return fixed, sorted(fixed + more, key=lambda s: (s[1], KINDS.index(s[0]))) if more else fixed
 
 
