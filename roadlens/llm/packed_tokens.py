@@ -23,6 +23,7 @@ from __future__ import annotations
 import json
 import os
 import struct
+import unicodedata
 import uuid
 import zlib
 from collections.abc import Callable, Iterator
@@ -44,6 +45,8 @@ MARK = b"IDSPACK1"
 NO_ID = np.iinfo(np.int64).min
 CACHED_WORDS = 500_000
 MARKS = ".,;:!?*#$%&|)(\"-"  # end a word that is otherwise letters; the tokenizer takes them apart
+# Marks that can join the letter before them into one character.
+JOINING = sorted({mark for c in map(chr, range(0xC0, 0x3000)) for mark in unicodedata.normalize("NFD", c)[1:] if unicodedata.combining(mark)})
 
 
 def pack(ids: np.ndarray, bits: int) -> bytes:
@@ -151,7 +154,9 @@ class WordEncoder:
         if any(c in text for c in "\x1c\x1d\x1e\x1f"):  # white space to split(), text to the tokenizer
             return np.frombuffer(self._encode([text])[0], dtype=np.uint32)
         # The tokenizer lowers letters one by one; lower() looks at a capital sigma's neighbours.
-        words = (text if "Σ" in text or "İ" in text else text.lower()).split()
+        # It also joins marks to letters before that, and some only join the small letter.
+        as_is = not text.isascii() and ("Σ" in text or "İ" in text or any(mark in text for mark in JOINING))
+        words = (text if as_is else text.lower()).split()
         cache = self.cache
         missing = {w for w in words if w not in cache}
         if missing:

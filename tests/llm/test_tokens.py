@@ -42,7 +42,8 @@ def test_words_get_the_ids_of_the_whole_text():
     library.encode_special_tokens = True
     with open(path, encoding="utf-8") as source:
         own = packed_tokens.WordEncoder(source.read())
-    for text in made_up_texts(3000):
+    marked = ["J\u030cab", "H\u0331ab", "T\u0308ab", "E\u0301ab J\u030c"]
+    for text in made_up_texts(3000) + marked:
         assert own.encode(text).tolist() == library.encode(text, add_special_tokens=False).ids
 
 
