@@ -22,6 +22,8 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
+from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
@@ -36,6 +38,9 @@ from roadlens.llm.staging import read_table, staged
 
 BYTE_TOKENIZER, PIECE_MODEL = "byte_bpe_50k.json", "piece_bpe_32k.model"
 CHUNK_CHARS = 500_000
+CACHED_CHARS = 4_000_000  # of different words
+WIDE_SPACE = re.compile(r" \s|\s |^ | $")
+BETWEEN = re.compile(r"(?<=\S) (?=\S)")
 WIDE_GROUP = 1 << 12  # links from which on a group's equal ids are counted before they are paired
 FREQUENT_PAIRS = 1_000_000
 
@@ -128,18 +133,41 @@ class TokenizerPair:
         self.a_bytes = [bytes(byte[c] for c in t) if all(c in byte for c in t) else t.encode() for t in tokens]
         self.b_bytes = [bytes([int(self.b.id_to_piece(k)[3:5], 16)]) if self.b.is_byte(k) else self.b.id_to_piece(k).replace("▁", " ").encode()
                         for k in range(self.b.get_piece_size())]
+        self.a_known, self.b_known, self.chars = {}, {}, 0
         self.a_sizes, self.b_sizes = (np.array([len(t) for t in side]) for side in (self.a_bytes, self.b_bytes))
 
+    def _learn(self, words: list[str]) -> None:
+        """Encode words that come after a space in both; None for those that either doesn't give back."""
+        spaced = [" " + w for w in words]
+        for word, text, a, b in zip(words, spaced, self.a.encode_batch_fast(spaced, add_special_tokens=False), self.b.encode(words, num_threads=1)):
+            raw, a = text.encode(), a.ids
+            whole = b"".join([self.a_bytes[t] for t in a]) == raw == b"".join([self.b_bytes[t] for t in b])
+            self.a_known[word], self.b_known[word] = (array("i", a).tobytes(), array("i", b).tobytes()) if whole else (None, None)
+            self.chars += len(word)
+
+    def ids(self, texts: list[str]) -> list[tuple[np.ndarray, np.ndarray] | None]:
+        """Ids of a space and each text in both, None if either loses a byte.
+
+        Neither joins a single space to what is before it, so each different word is encoded once.
+        """
+        split = [(BETWEEN.split(t) if WIDE_SPACE.search(t) else t.split(" ")) if t else [] for t in texts]
+        different = set().union(*split)
+        missing = [w for w in different if w not in self.a_known]
+        if missing and self.chars > CACHED_CHARS:
+            self.a_known, self.b_known, self.chars = {}, {}, 0
+            missing = list(different)
+        self._learn(missing)
+        found = []
+        for words in split:
+            a = [self.a_known[w] for w in words]
+            found.append(None if not a or None in a else
+                         (np.frombuffer(b"".join(a), np.int32), np.frombuffer(b"".join([self.b_known[w] for w in words]), np.int32)))
+        return found
+
     def align(self, texts: list[str]) -> list[Alignment | None]:
         """Groups of each text, None for those without tokens."""
-        spaced = [" " + t for t in texts]
-        encoded = zip(spaced, self.a.encode_batch_fast(spaced, add_special_tokens=False), self.b.encode(texts, num_threads=1))
-        kept, ids = [], []
-        for k, (text, a, b) in enumerate(encoded):
-            a, raw = a.ids, text.encode()
-            if len(raw) > 1 and b"".join([self.a_bytes[t] for t in a]) == raw == b"".join([self.b_bytes[t] for t in b]):
-                kept.append(k)
-                ids.append((np.array(a, dtype=np.int32), np.array(b, dtype=np.int32)))
+        found = self.ids(texts)
+        kept, ids = [k for k, f in enumerate(found) if f], [f for f in found if f]
         out: list[Alignment | None] = [None] * len(texts)
         if not kept:
             return out
