@@ -4,9 +4,10 @@ The classifier is fitted on a bounded sample of labelled texts, with every word
 in them. How many documents hold each word is counted over the whole corpus. A
 word also weighs by how strongly it goes with either label in the sample: no word
 is left out for being rare, and the many neutral ones don't drown the telling
-ones. Example vectors lie in an inverted index with each word's largest weight. A
-search adds up a text's heavy words; the largest weights bound what its light ones
-can still add, and only examples that this could lift among the nearest are
+ones. Example vectors lie in an inverted index in blocks of like examples, with each
+word's largest weight in each block. A search adds up a text's heavy words; the
+largest weights bound what its light ones can still add to any example of a block,
+and only examples that this could lift among the nearest are
 compared in full, so its result is that of a full comparison. Neighbours vote by
 their cosine over their distance; votes are weighted so that the sample's shares of the labels equal
 those of all labels.
@@ -27,6 +28,7 @@ import re
 import zlib
 from collections import Counter
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -38,10 +40,11 @@ from pyspark.sql import types as T
 from roadlens.llm.staging import read_table, staged
 
 WORD = re.compile(r"[^\W\d_]+")
-MAX_EXAMPLES = 20_000
+MAX_EXAMPLES = 3_000
 ASSOCIATION_POWER = 1.5  # of chi-squared, in a word's weight
 NEIGHBOURS = 25
 SLACK = 0.03  # of cosine that a text's lightest words may add together
+BLOCK = 32  # examples that share a bound
 ROUNDING = 1e-5  # more than single precision can lose in a cosine
 EVIDENCE = 0.9  # of a text's squared length
 
@@ -51,6 +54,18 @@ def in_fit(id_col: str) -> F.Column:
     return F.crc32(F.col(id_col).cast("string").cast("binary")) % 5 != 0
 
 
+def _add(terms: np.ndarray, query: np.ndarray, starts: np.ndarray, places: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
+    """Sums by place of the listed values of each term times its weight in the query."""
+    begins = starts[terms]
+    lengths = starts[terms + 1] - begins
+    upto = np.cumsum(lengths)
+    at = np.repeat(begins - upto + lengths, lengths)
+    at += np.arange(len(at))
+    weights = values.take(at)
+    weights *= np.repeat(query.astype(values.dtype), lengths)
+    return np.bincount(places.take(at), weights, size)
+
+
 Example = tuple[np.ndarray, np.ndarray, float, float]
 
 
@@ -72,19 +87,29 @@ class NearestExamples:
 
     def _index(self) -> None:
         """Made at the first search, so that only the processes that search hold it."""
-        examples, weights = self.examples, self.weights
-        vectors = [self.vector(terms, counts) for terms, counts, _, _ in examples]
-        self.toxic = np.array([e[2] for e in examples])
-        self.clean = np.array([e[3] for e in examples])
+        vectors = [self.vector(terms, counts) for terms, counts, _, _ in self.examples]
+        # Examples with the same heaviest word lie side by side, so that few blocks hold much of any word.
+        order = sorted(range(len(vectors)), key=lambda k: int(self.examples[k][0][vectors[k].argmax()]))
+        examples, vectors = [self.examples[k] for k in order], [vectors[k] for k in order]
+        self.numbers = np.array(order, dtype=np.int64)
+        self.toxic = np.array([e[2] for e in self.examples])
+        self.clean = np.array([e[3] for e in self.examples])
         self.starts = np.cumsum([0, *[len(v) for v in vectors]])
         self.terms = np.concatenate([np.zeros(0, np.int64), *[e[0] for e in examples]]).astype(np.int64)
         self.values = np.concatenate([np.zeros(0), *vectors])
-        # The same by word: which examples hold it, and its weight there.
+        # The same by word: which examples hold it and its weight there, and the largest weight in each block.
         by = np.argsort(self.terms, kind="stable")
         self.holders = np.repeat(np.arange(len(examples)), np.diff(self.starts))[by]
         self.held = self.values[by].astype(np.float32)
-        self.of_term = np.searchsorted(self.terms[by], np.arange(len(weights) + 1))
-        self.highest = np.zeros(len(weights))
+        n_terms = np.arange(len(self.weights) + 1)
+        self.of_term = np.searchsorted(self.terms[by], n_terms)
+        word, block = self.terms[by], self.holders // BLOCK
+        first = np.flatnonzero(np.r_[True, (word[1:] != word[:-1]) | (block[1:] != block[:-1])][:len(word)])
+        self.blocks = block[first]
+        self.most = np.maximum.reduceat(self.held, first) if len(first) else self.held
+        self.blocks_of_term = np.searchsorted(word[first], n_terms)
+        self.own = np.zeros(len(self.weights))
+        self.highest = np.zeros(len(self.weights))
         np.maximum.at(self.highest, self.terms, self.values)
 
     def vector(self, terms: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -96,54 +121,54 @@ class NearestExamples:
         """(example, cosine) of the nearest examples with a common word, exact."""
         if self.starts is None:
             self._index()
-        if not len(self.toxic):
+        n = len(self.toxic)
+        if not n:
             return np.zeros(0, dtype=np.int64), np.zeros(0)
         reach = query * self.highest[terms]
         by_reach = np.argsort(reach)
-        rest = np.cumsum(reach[by_reach])
-        n_light = int(np.searchsorted(rest, SLACK))
-        left = float(rest[n_light - 1]) if n_light else 0.0
-        sums = np.zeros(len(self.toxic), dtype=np.float32)
-        self._add(sums, terms, query, by_reach[n_light:])
-        last = max(0, len(sums) - self.neighbours)
+        n_light = int(np.searchsorted(np.cumsum(reach[by_reach]), SLACK))
+        light, heavy = by_reach[:n_light], by_reach[n_light:]
+        sums = _add(terms[heavy], query[heavy], self.of_term, self.holders, self.held, n)
+        # What the light words can add at most, for all examples of a block.
+        more = _add(terms[light], query[light], self.blocks_of_term, self.blocks, self.most, -(-n // BLOCK))
+        last = max(0, n - self.neighbours)
         worst = float(np.partition(sums, last)[last])
-        if worst <= left:  # too few examples share a heavy word
-            self._add(sums, terms, query, by_reach[:n_light])
-            worst, left = float(np.partition(sums, last)[last]), 0.0
-        found = np.flatnonzero((sums >= worst - left - ROUNDING) & (sums + left > 0))
+        bound = sums + np.repeat(more, BLOCK)[:n]
+        found = np.flatnonzero((bound >= worst - ROUNDING) & (bound > 0))
         if not len(found):
             return found, np.zeros(0)
         sizes = self.starts[found + 1] - self.starts[found]
         begins = np.cumsum(sizes) - sizes
-        at = np.arange(sizes.sum()) + np.repeat(self.starts[found] - begins, sizes)
-        own = np.zeros(len(self.weights))
+        at = np.repeat(self.starts[found] - begins, sizes)
+        at += np.arange(len(at))
+        own = self.own
         own[terms] = query
-        scores = np.add.reduceat(self.values[at] * own[self.terms[at]], begins)
-        best = np.lexsort((found, -np.round(scores, 12)))[:self.neighbours]
+        products = own.take(self.terms.take(at))
+        products *= self.values.take(at)
+        scores = np.add.reduceat(products, begins)
+        own[terms] = 0
+        best = np.lexsort((self.numbers[found], -np.round(scores, 12)))[:self.neighbours]
         best = best[scores[best] > 0]
-        return found[best], scores[best]
-
-    def _add(self, sums: np.ndarray, terms: np.ndarray, query: np.ndarray, chosen: np.ndarray) -> None:
-        begins, ends = self.of_term[terms[chosen]].tolist(), self.of_term[terms[chosen] + 1].tolist()
-        for q, a, b in zip(query[chosen].astype(np.float32), begins, ends):
-            sums[self.holders[a:b]] += q * self.held[a:b]
+        return self.numbers[found[best]], scores[best]
 
     def score(self, text: str | None) -> tuple[float, list[str]]:
         """The chance that a text is toxic, and its words that make up most of its vector."""
         known = self.vocabulary
-        words = {w: n for w, n in Counter(WORD.findall((text or "").lower())).items() if w in known}
-        if not words:
+        counts = Counter(WORD.findall((text or "").lower()))
+        terms = np.fromiter(map(known.get, counts, repeat(-1)), np.int64, len(counts))
+        there = np.flatnonzero(terms >= 0)
+        if not len(there):
             return self.blank, []
-        terms = np.array([known[w] for w in words])
-        query = self.vector(terms, np.array(list(words.values())))
+        terms = terms[there]
+        query = self.vector(terms, np.fromiter(counts.values(), np.int64, len(counts))[there])
         found, cosine = self.nearest(terms, query)
         votes = np.minimum(cosine, 1.0) / (1.1 - np.minimum(cosine, 1.0))
         toxic, clean = float(votes @ self.toxic[found]), float(votes @ self.clean[found])
         heaviest = np.argsort(-query, kind="stable")
         decisive = heaviest[:int(np.searchsorted(np.cumsum(query[heaviest] ** 2), EVIDENCE)) + 1]
-        names = list(words)
+        names = list(counts)
         # A tenth of a vote of the examples without a word steadies faint likenesses.
-        return (toxic + 0.1 * self.blank) / (toxic + clean + 0.1), sorted(names[k] for k in decisive.tolist())
+        return (toxic + 0.1 * self.blank) / (toxic + clean + 0.1), sorted(names[k] for k in there[decisive].tolist())
 
 
 def _sampled_labels(spark: SparkSession, labels: DataFrame, id_col: str, label_col: str, max_examples: int) -> tuple[DataFrame, dict[int, float]]:
