@@ -21,6 +21,7 @@ from roadlens.functions.time import utc_month
 from roadlens.plans import (accident_stats, accidents, dashboard, models, references, refresh, requests, seeds, speed,
                             speed_limits, stations, traffic, traffic_stats, volume)
 from roadlens.session import new_run_dir
+from roadlens.sources.collections import CollectionStore, publish
 from roadlens.sources.responses import read_response_files
 from roadlens.sources.sinks import VersionedTable, write_csv
 from roadlens.sources.tables import input_path, read_input
@@ -192,6 +193,23 @@ def accidents_load(spark: SparkSession, base: str) -> DataFrame:
     return table.read()
 
 
+PUBLISHED_COLUMNS = ["collection", "ulykke_id", "trpid", "timestamp", "road_reference", "name", "speed_limit", "weather", "road_conditions",
+                     "lighting_conditions", "road_lights", "road_width", "road_type", "lane_type", "lon", "lat", "coverage", "volume",
+                     "average_speed", "85fractile_speed"]
+
+
+def collections_publish(spark: SparkSession, base: str, store: CollectionStore | None = None) -> DataFrame:
+    """The accident, traffic and station tables published as collections and read back, one row per document.
+
+    Without `store` they become Parquet folders of this run.
+    """
+    run = new_run_dir(spark, "collections_publish")
+    store = store or CollectionStore(spark, "parquet", name_option="path", prefix=os.path.join(run, "collections", ""))
+    t, s = _written_traffic_and_stations(spark, base, run)
+    tables = {"accidents": accidents_table(spark, base), "traffic_data": t, "traffic_registration_points": s}
+    return publish(store, tables).select(*[f"`{c}`" for c in PUBLISHED_COLUMNS])
+
+
 def seed_import_upsert(spark: SparkSession, base: str) -> DataFrame:
     """Seed documents upserted per collection and oid; typed collections written."""
     run = new_run_dir(spark, "seed_import_upsert")
