@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from roadlens import schemas
 from roadlens.functions.time import utc_month
-from roadlens.plans import (accident_stats, accidents, dashboard, models, references, refresh, requests, seeds, speed,
+from roadlens.plans import (accident_stats, accidents, dashboard, limit_effects, models, references, refresh, requests, seeds, speed,
                             speed_limits, stations, traffic, traffic_stats, volume)
 from roadlens.session import new_run_dir
 from roadlens.sources.collections import CollectionStore, publish
@@ -307,6 +307,10 @@ def volume_gap_fill(spark, base):
     return requests.volume_gap_fill(volume.hourly_volume_latest(_responses(spark, base)))
 
 
+def annual_daily_traffic(spark, base):
+    return volume.annual_daily_traffic(volume.hourly_volume_latest(_responses(spark, base)), ZONE)
+
+
 # ------------------------------------------------------- traffic reports ----
 def station_week_profile(spark, base):
     return traffic_stats.station_week_profile(traffic_table(spark, base), ZONE)
@@ -361,6 +365,11 @@ def speeding_by_month(spark, base):
     return traffic_stats.speeding_by_month(t, s, ZONE)
 
 
+def station_week_profile_by_limit(spark, base):
+    t, s = _traffic_and_stations(spark, base)
+    return traffic_stats.station_week_profile_by_limit(t, s, ZONE)
+
+
 def congestion_hours(spark, base):
     t, s = _traffic_and_stations(spark, base)
     return traffic_stats.congestion_hours(t, s)
@@ -457,6 +466,20 @@ def accident_rate_near_stations(spark, base, radius: int = 500):
     return accident_stats.accident_rate_near_stations(acc, st, tr, radius)
 
 
+def dangerous_stretches(spark, base):
+    """Stretches with more accidents than their length, traffic and posted limit explain."""
+    runs = speed_limits.speed_limit_runs(segments_table(spark, base))
+    run = new_run_dir(spark, "dangerous_stretches")
+    annual = _materialize(spark, annual_daily_traffic(spark, base), os.path.join(run, "annual_daily_traffic"))
+    return limit_effects.dangerous_stretches(runs, accidents_table(spark, base), stations_table(spark, base), annual)
+
+
+def limit_change_effect(spark, base):
+    """Accidents and speeds on each stretch before and after its posted limit changed."""
+    t, s = _traffic_and_stations(spark, base)
+    return limit_effects.limit_change_effect(speed_limits.previous_limits(_limits(spark, base)), accidents_table(spark, base), t, s, ZONE)
+
+
 # ------------------------------------------------------ speed-limit checks --
 def speed_limit_as_of(spark, base, day: str = "2019-06-01"):
     return speed_limits.limits_as_of(_limits(spark, base), day)

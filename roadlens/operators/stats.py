@@ -29,3 +29,14 @@ def nearest_rank(df: DataFrame, keys: list[str], value: str, q: float, name: str
     hist = hist.withColumn("_cum", F.sum("_c").over(w_cum)).withColumn("_n", F.sum("_c").over(w_all))
     need = F.ceil(F.lit(q) * F.col("_n") - F.lit(1e-9))
     return hist.where(F.col("_cum") >= need).groupBy(*keys).agg(F.min(value).alias(name))
+
+
+def nth_greatest(df: DataFrame, keys: list[str], value: str, n: int, name: str) -> DataFrame:
+    """The n-th greatest value per group, equal values counting separately; groups with fewer values are absent.
+
+    As in `nearest_rank`, a histogram of distinct values is all that is sorted.
+    """
+    hist = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
+    down = Window.partitionBy(*keys).orderBy(F.col(value).desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (hist.withColumn("_upto", F.sum("_c").over(down)).where(F.col("_upto") >= n)
+            .groupBy(*keys).agg(F.max(value).alias(name)))

@@ -94,6 +94,28 @@ def limits_as_of(export: DataFrame, day: dt.date | str) -> DataFrame:
     return rows.select("objekt_id", "road", "section", "meter_fra", "meter_til", "fartsgrense")
 
 
+def previous_limits(export: DataFrame) -> DataFrame:
+    """Active main-road segments with a start date, and the ended one that each took over from.
+
+    The predecessor lies on the same road section, covers the whole segment and
+    ended last before the segment's first day (ties to the greater id). Segments
+    without one are absent. Columns: the segment's own, startdato, old_id and old_limit.
+    """
+    first, last = (F.when(F.col(c).rlike(DATE_PATTERN), F.col(c).try_cast("date")) for c in ("startdato", "sluttdato"))
+    whole = F.col("meter_fra").isNotNull() & F.col("meter_til").isNotNull() & (F.col("meter_fra") <= F.col("meter_til"))
+    rows = _parsed(export.where(_main_road(F.col("vegsystemreferanse")))).where(whole)
+    open_end = F.col("sluttdato").isNull() | (strip_ws(F.col("sluttdato")) == "")
+    now = rows.where(open_end & F.col("fartsgrense").isNotNull()).withColumn("startdato", first).where(F.col("startdato").isNotNull()).drop("sluttdato")
+    ended = rows.where(~open_end).select("road", "section", F.col("meter_fra").alias("_lo"), F.col("meter_til").alias("_hi"),
+                                         last.alias("_ended"), F.col("objekt_id").alias("_id"), F.col("fartsgrense").alias("_limit")).where(F.col("_ended").isNotNull())
+    # A range that covers the segment covers its first metre; the rest is a condition on the pair.
+    pairs = interval_lookup(now, ended, ["road", "section"], "meter_fra", "_lo", "_hi").where(
+        (F.col("meter_til") <= F.col("_hi")) & (F.col("_ended") < F.col("startdato")))
+    keys = [*SEGMENT_COLUMNS, "startdato"]
+    return pairs.groupBy(*keys).agg(F.max(F.struct("_ended", "_id", "_limit")).alias("_last")).select(
+        *keys, F.col("_last._id").alias("old_id"), F.col("_last._limit").alias("old_limit"))
+
+
 def limit_at(points: DataFrame, segments: DataFrame, point_id: list[str], keys=("road", "section"),
              pos: str = "metre") -> DataFrame:
     """The limit of the segment containing each point: on a shared endpoint the

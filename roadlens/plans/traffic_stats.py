@@ -35,6 +35,23 @@ def station_week_profile(traffic: DataFrame, zone: str = ZONE) -> DataFrame:
         F.count(F.lit(1)).alias("hours"), F.avg("volume").alias("mean_volume"), F.avg("average_speed").alias("mean_speed"))
 
 
+def station_week_profile_by_limit(traffic: DataFrame, stations: DataFrame, zone: str = ZONE) -> DataFrame:
+    """Typical week per posted limit: every station-hour weighs the same. Stations without a limit are left out."""
+    local = _hour_start_local(zone)
+    limit, speed = F.col("speed_limit"), F.col("average_speed")
+    t = traffic.join(stations.where(limit.isNotNull()).select("trpid", "speed_limit"), "trpid").select(
+        "speed_limit", "trpid", "volume", "average_speed", (F.weekday(local) + 1).alias("weekday"), F.hour(local).alias("hour_of_day"))
+    # Per station first, so that counting stations needs no second pass over the hours.
+    per = t.groupBy("speed_limit", "weekday", "hour_of_day", "trpid").agg(
+        F.count(F.lit(1)).alias("_hours"), F.sum("volume").alias("_volume"), F.count("volume").alias("_volumes"),
+        F.sum("average_speed").alias("_speed"), F.count("average_speed").alias("_speeds"), F.count_if(speed > limit).alias("_over"))
+    return per.groupBy("speed_limit", "weekday", "hour_of_day").agg(
+        F.count(F.lit(1)).alias("stations"), F.sum("_hours").alias("hours"),
+        F.try_divide(F.sum("_volume"), F.sum("_volumes")).cast("double").alias("mean_volume"),
+        F.try_divide(F.sum("_speed"), F.sum("_speeds")).alias("mean_speed"),
+        F.try_divide(F.sum("_over"), F.sum("_speeds")).cast("double").alias("over_share"))
+
+
 def speeding_by_month(traffic: DataFrame, stations: DataFrame, zone: str = ZONE) -> DataFrame:
     s = stations.where(F.col("speed_limit").isNotNull()).select("trpid", "speed_limit")
     t = traffic.join(s, "trpid").withColumn("month", _local_month(zone))

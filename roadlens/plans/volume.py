@@ -11,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadlens.functions.time import local_to_utc, wall_clock_of
+from roadlens.functions.time import local_to_utc, utc_to_local, wall_clock_of
 from roadlens.operators.keys import last_per_key
 from roadlens.operators.partitioning import spread_if_few
+from roadlens.operators.stats import nth_greatest
 
 HOURLY_VOLUME_COLUMNS = ["request_id", "trpid", "road_reference", "from_time", "to_time", "coverage", "volume", "lon", "lat"]
 
@@ -147,3 +148,29 @@ def api_clock_repeats(responses: DataFrame) -> DataFrame:
     ).where(F.col("_offsets") >= 2)
     return rep.groupBy("trpid", F.to_date("from_time").alias("local_date")).agg(
         F.count(F.lit(1)).alias("repeats")).select(F.lit("api").alias("source"), "trpid", "local_date", "repeats")
+
+
+def annual_daily_traffic(latest: DataFrame, zone: str = "Europe/Oslo", nth_hour: int = 30) -> DataFrame:
+    """Annual average daily traffic per station and local year, with the `nth_hour` busiest hour that roads are sized by.
+
+    `latest` is one row per station and true hour. A month's day volume adds up
+    its mean volumes at the 24 hours of day; months that lack one have none, and
+    the year's figure is the mean over months, so days that were never fetched
+    don't lower it. Working days are Monday to Friday.
+    """
+    local = utc_to_local(F.col("hour_utc"), zone)
+    rows = latest.where(F.col("volume").isNotNull()).select(
+        "trpid", "volume", F.year(local).alias("year"), F.month(local).alias("_month"), F.hour(local).alias("_hour"),
+        (F.weekday(local) < 5).alias("_workday"))
+    # Counts and whole sums by hour of day and kind of day: every later mean comes from these few rows.
+    cells = rows.groupBy("trpid", "year", "_month", "_hour").agg(
+        F.sum("volume").alias("_all"), F.count(F.lit(1)).alias("_n"),
+        F.sum(F.when(F.col("_workday"), F.col("volume"))).alias("_work"), F.count_if("_workday").alias("_n_work"))
+    months = cells.groupBy("trpid", "year", "_month").agg(
+        F.when(F.count(F.lit(1)) == 24, F.sum(F.col("_all") / F.col("_n"))).alias("_day"),
+        F.when(F.count_if(F.col("_n_work") > 0) == 24, F.sum(F.try_divide("_work", "_n_work"))).alias("_workday"))
+    years = months.groupBy("trpid", "year").agg(
+        F.count("_day").cast("int").alias("months"), F.avg("_day").alias("aadt"), F.avg("_workday").alias("workday_aadt"))
+    busy = nth_greatest(rows, ["trpid", "year"], "volume", nth_hour, "hour30")
+    return years.join(busy, ["trpid", "year"], "left").select("trpid", "year", "months", "aadt", "workday_aadt", "hour30",
+                      F.when(F.col("aadt") != 0, F.col("hour30") / F.col("aadt")).alias("hour30_share"))
