@@ -101,6 +101,11 @@ def utc_month(ts) -> Column:
     return F.trunc(F.to_date(_ntz_from_micros(F.unix_micros(_col(ts)))), "month")
 
 
+def month_part(column: str) -> Column:
+    """The UTC month of an instant as short text, `2021-03`, to keep a table's rows by month."""
+    return F.date_format(utc_month(F.col(column)), "yyyy-MM")
+
+
 def local_date_time(date_text, clock_text) -> Column:
     """'YYYY-MM-DD' plus 'HH:MM' as TIMESTAMP_NTZ.
 

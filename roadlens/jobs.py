@@ -14,10 +14,9 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from roadlens import schemas
-from roadlens.functions.time import utc_month
+from roadlens.functions.time import month_part
 from roadlens.plans import (accident_stats, accidents, dashboard, limit_effects, models, references, refresh, requests, seeds, speed,
                             speed_limits, stations, traffic, traffic_stats, volume)
 from roadlens.session import new_run_dir
@@ -148,14 +147,9 @@ def traffic_data_load(spark: SparkSession, base: str) -> DataFrame:
 def load_traffic(spark: SparkSession, rows: DataFrame, table_root: str) -> DataFrame:
     """Merge traffic rows into the table at `table_root`: existing (trpid, timestamp)
     keys are replaced, so a rerun never appends twice."""
-    table = VersionedTable(spark, table_root, schema=_traffic_schema_with_month(), partition_by=["month"])
-    rows = rows.withColumn("month", F.date_format(utc_month(F.col("timestamp")), "yyyy-MM"))
+    table = VersionedTable(spark, table_root, schema=schemas.TRAFFIC_DATA, part=month_part("timestamp"))
     table.merge(rows, ["trpid", "timestamp"])
-    return table.read().drop("month")
-
-
-def _traffic_schema_with_month():
-    return T.StructType(schemas.TRAFFIC_DATA.fields + [T.StructField("month", T.StringType())])
+    return table.read()
 
 
 def station_points_load(spark: SparkSession, base: str) -> DataFrame:

@@ -34,6 +34,11 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     _store(spark, folder).mkdirs(_path(spark, folder))
 
 
+def remove(spark: SparkSession, folder: str) -> None:
+    """Remove a folder with all that is in it. For folders that the caller wrote itself."""
+    _store(spark, folder).delete(_path(spark, folder), True)
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file in one step, over an earlier one of that name."""
     jvm, target_path = spark._jvm, _path(spark, target)

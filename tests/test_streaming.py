@@ -1,11 +1,15 @@
+import datetime as dt
 import os
 
+from pyspark.sql import functions as F
+
 from roadlens import schemas
-from roadlens.plans import speed
+from roadlens.plans import speed, traffic
 from roadlens.sources.sinks import VersionedTable
 from roadlens.streaming.accidents import stream_daily_counts
 from roadlens.streaming.common import file_stream
 from roadlens.streaming.lanes import incremental_hourly_speed, stream_lane_rollup
+from roadlens.streaming.traffic import stream_traffic
 
 
 def lane(station, name, fra, felt, vol, spd):
@@ -69,3 +73,66 @@ def test_versioned_table_merge_is_idempotent(spark, scratch):
     t.merge(batch, ["trpid"])
     t.merge(batch, ["trpid"])
     assert sorted(r.trpid for r in t.read().collect()) == ["1V1", "2V2"]
+
+
+def listed(folder):
+    return {os.path.join(a, f) for a, _, files in os.walk(folder) for f in files if f.endswith(".parquet")}
+
+
+def test_a_merge_leaves_other_months_as_they_were(spark, scratch):
+    def rows(*values):
+        return spark.createDataFrame([(k, dt.date(2021, m, 1), v) for k, m, v in values], "id int, day date, value int")
+
+    table = VersionedTable(spark, scratch, schema=rows((1, 1, 1)).schema, part=F.date_format("day", "yyyy-MM"), keep=2)
+    table.merge(rows((1, 1, 10), (2, 2, 20), (3, 2, 30), (3, 2, 31)), ["id", "day"])
+    january = table.state()["parts"]["2021-01"]
+    table.merge(rows((2, 2, 21), (4, 3, 40)), ["id", "day"], deletes=rows((3, 2, 0), (4, 3, 0), (9, 9, 0)))
+    assert sorted(tuple(r)[::2] for r in table.read().collect()) == [(1, 10), (2, 21), (4, 40)]
+    assert table.state()["parts"]["2021-01"] == january and set(table.state()["parts"]) == {"2021-01", "2021-02", "2021-03"}
+    assert [r.id for r in table.read(["2021-03"]).collect()] == [4] and table.read(["2020-01"]).count() == 0
+    table.append(rows((2, 2, 21)))
+    assert sorted(r.id for r in table.read(["2021-02"]).collect()) == [2, 2] and len(table.state()["parts"]["2021-02"]) == 2
+    # Emptied parts go, repeated merges change nothing, and replaced folders don't pile up.
+    sizes = []
+    for _ in range(5):
+        table.merge(rows((2, 2, 22)), ["id", "day"], deletes=rows((4, 3, 0)))
+        sizes.append(len(listed(scratch)))
+    assert sorted(tuple(r)[::2] for r in table.read().collect()) == [(1, 10), (2, 22)] and set(table.state()["parts"]) == {"2021-01", "2021-02"}
+    assert sizes[-1] == sizes[-2] <= 4
+
+
+def test_folders_of_other_runs_stay(spark, scratch):
+    df = spark.createDataFrame([(1, "a")], "id int, name string")
+    VersionedTable(spark, scratch).replace(df)
+    before = listed(scratch)
+    later = VersionedTable(spark, scratch, keep=1)
+    for _ in range(3):
+        later.replace(df)
+    assert before < listed(scratch) and len(listed(scratch)) == 2 * len(before)
+
+
+def hours(spark, folder, name, request_id, fetched, *spans):
+    """One made-up response file's rows: (from, to, volume) of each hour."""
+    edges = [((a, b, ((99.0,), (v,))),) for a, b, v in spans]
+    body = (("1V1", (((10.0, 60.0),), ("RV1 S1D1 m100",))), ((edges,),))
+    spark.createDataFrame([(request_id, "1V1", "x", "y", fetched, body)], schemas.VOLUME_RESPONSES).coalesce(1).write.parquet(os.path.join(folder, name))
+
+
+def test_a_refetch_that_moves_an_hours_end_moves_the_traffic_row(spark, scratch):
+    responses, inbox = os.path.join(scratch, "responses"), os.path.join(scratch, "lanes")
+    day = "2021-01-01T"
+    hours(spark, responses, "a", 1, dt.datetime(2021, 1, 2), (day + "05:00:00+01:00", day + "06:00:00+01:00", 110), (day + "06:00:00+01:00", day + "07:00:00+01:00", 10))
+    hours(spark, responses, "b", 2, dt.datetime(2021, 2, 2), (day + "05:00:00+01:00", day + "07:00:00+01:00", 120))
+    _land_batches(spark, ROWS, inbox, 2)
+
+    def run():
+        feeds = [file_stream(spark, os.path.join(f, "*", "*.parquet"), s, files_per_batch=1) for f, s in ((responses, schemas.VOLUME_RESPONSES), (inbox, schemas.LANE_HOURS))]
+        return sorted(map(tuple, stream_traffic(spark, *feeds, os.path.join(scratch, "state")).collect()), key=repr)
+
+    def batch():
+        return sorted(map(tuple, traffic.traffic_data(spark.read.schema(schemas.VOLUME_RESPONSES).parquet(responses + "/*"), spark.createDataFrame(ROWS, schemas.LANE_HOURS)).collect()), key=repr)
+
+    assert run() == batch() and len(batch()) == 2
+    # Once more, now that the traffic rows are there: the hour before is all that is left at six o'clock.
+    hours(spark, responses, "c", 3, dt.datetime(2021, 3, 2), (day + "06:00:00+01:00", day + "08:00:00+01:00", 11))
+    assert run() == batch() and len(batch()) == 1
