@@ -6,6 +6,9 @@ Jobs whose result is a published table also write it (CSV exports, versioned
 tables with merge or replace) under a fresh run folder below the shared
 `spark.checkpoint.dir`, and return the table as written, so the caller's
 action does not recompute the plan.
+
+Reports on traffic, stations and accidents take `published`, the output folder of
+a refresh: they then read its tables and write nothing.
 """
 
 from __future__ import annotations
@@ -350,43 +353,51 @@ def station_series(spark, base, trpid=None, start=None, end=None, bucket="day"):
     return traffic_stats.station_series(traffic_table(spark, base), trpid, start, end, bucket, ZONE)
 
 
-def _traffic_and_stations(spark, base):
+def _published(spark, folder, *names) -> list[DataFrame]:
+    """Tables that a refresh has published under `folder`."""
+    return [VersionedTable(spark, os.path.join(folder, name)).read() for name in names]
+
+
+def _traffic_and_stations(spark, base, published=None):
+    """The traffic and station tables: as published under that folder, or built from the raw inputs in `base`."""
+    if published:
+        return _published(spark, published, "traffic_data", "traffic_registration_points")
     return _written_traffic_and_stations(spark, base, new_run_dir(spark, "traffic_and_stations"))
 
 
-def speeding_by_month(spark, base):
-    t, s = _traffic_and_stations(spark, base)
+def speeding_by_month(spark, base, published=None):
+    t, s = _traffic_and_stations(spark, base, published)
     return traffic_stats.speeding_by_month(t, s, ZONE)
 
 
-def station_week_profile_by_limit(spark, base):
-    t, s = _traffic_and_stations(spark, base)
+def station_week_profile_by_limit(spark, base, published=None):
+    t, s = _traffic_and_stations(spark, base, published)
     return traffic_stats.station_week_profile_by_limit(t, s, ZONE)
 
 
-def congestion_hours(spark, base):
-    t, s = _traffic_and_stations(spark, base)
+def congestion_hours(spark, base, published=None):
+    t, s = _traffic_and_stations(spark, base, published)
     return traffic_stats.congestion_hours(t, s)
 
 
-def speeding_by_hour_of_day(spark, base):
+def speeding_by_hour_of_day(spark, base, published=None):
     """Per station and local hour of day: share of hours over the posted limit."""
-    t, s = _traffic_and_stations(spark, base)
+    t, s = _traffic_and_stations(spark, base, published)
     return traffic_stats.speeding_by_hour_of_day(t, s, ZONE)
 
 
-def speed_by_limit_class(spark, base):
-    t, s = _traffic_and_stations(spark, base)
+def speed_by_limit_class(spark, base, published=None):
+    t, s = _traffic_and_stations(spark, base, published)
     return traffic_stats.speed_by_limit_class(t, s)
 
 
-def volume_by_road_section(spark, base):
-    t, s = _traffic_and_stations(spark, base)
+def volume_by_road_section(spark, base, published=None):
+    t, s = _traffic_and_stations(spark, base, published)
     return traffic_stats.volume_by_road_section(t, s, ZONE)
 
 
-def speed_vs_volume(spark, base):
-    t, s = _traffic_and_stations(spark, base)
+def speed_vs_volume(spark, base, published=None):
+    t, s = _traffic_and_stations(spark, base, published)
     return traffic_stats.speed_vs_volume(t, s)
 
 
@@ -423,7 +434,10 @@ def accident_speed_limit_check(spark, base):
     return accident_stats.accident_speed_limit_check(clean_table(spark, base), segments_table(spark, base))
 
 
-def _context_inputs(spark, base):
+def _context_inputs(spark, base, published=None):
+    """Accidents, stations and traffic: as published under that folder, or built from the raw inputs in `base`."""
+    if published:
+        return _published(spark, published, "accidents", "traffic_registration_points", "traffic_data")
     run = new_run_dir(spark, "accident_context")
     acc = _materialize(spark, accidents_table(spark, base), os.path.join(run, "accidents"))
     t, s = _written_traffic_and_stations(spark, base, run)
@@ -443,9 +457,9 @@ def accident_context(spark, base):
     return _focused_context(spark, base)[1]
 
 
-def accident_hour_vs_typical(spark, base):
+def accident_hour_vs_typical(spark, base, published=None):
     """Traffic in each accident's hour against the nearest station's usual weekday-hour traffic."""
-    acc, st, tr = _context_inputs(spark, base)
+    acc, st, tr = _context_inputs(spark, base, published)
     context = accident_stats.accident_context(acc, st, tr)
     return accident_stats.accident_hour_vs_typical(context, acc, traffic_stats.station_week_profile(tr, ZONE), ZONE)
 
@@ -455,8 +469,8 @@ def weather_traffic_at_accidents(spark, base):
     return accident_stats.weather_traffic_at_accidents(context, acc)
 
 
-def accident_rate_near_stations(spark, base, radius: int = 500):
-    acc, st, tr = _context_inputs(spark, base)
+def accident_rate_near_stations(spark, base, radius: int = 500, published=None):
+    acc, st, tr = _context_inputs(spark, base, published)
     return accident_stats.accident_rate_near_stations(acc, st, tr, radius)
 
 
@@ -468,10 +482,10 @@ def dangerous_stretches(spark, base):
     return limit_effects.dangerous_stretches(runs, accidents_table(spark, base), stations_table(spark, base), annual)
 
 
-def limit_change_effect(spark, base):
+def limit_change_effect(spark, base, published=None):
     """Accidents and speeds on each stretch before and after its posted limit changed."""
-    t, s = _traffic_and_stations(spark, base)
-    return limit_effects.limit_change_effect(speed_limits.previous_limits(_limits(spark, base)), accidents_table(spark, base), t, s, ZONE)
+    acc, st, tr = _context_inputs(spark, base, published)
+    return limit_effects.limit_change_effect(speed_limits.previous_limits(_limits(spark, base)), acc, tr, st, ZONE)
 
 
 # ------------------------------------------------------ speed-limit checks --
@@ -544,6 +558,6 @@ def hourly_volume_forecast(spark: SparkSession, base: str) -> DataFrame:
     return models.hourly_volume_forecast(_written_traffic(spark, base, new_run_dir(spark, "forecast")))
 
 
-def accident_risk_model(spark: SparkSession, base: str) -> DataFrame:
-    acc, st, tr = _context_inputs(spark, base)
+def accident_risk_model(spark: SparkSession, base: str, published: str | None = None) -> DataFrame:
+    acc, st, tr = _context_inputs(spark, base, published)
     return models.accident_risk_model(acc, st, tr)

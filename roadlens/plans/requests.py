@@ -19,21 +19,16 @@ def request_windows(responses: DataFrame, start: str = GRID_START, end: str = GR
     the start is at or before `end`; each is `width_days` wide. With width 3
     and stride 4 every fourth day lies in no window.
     """
-    stations = responses.select(F.col("requested_trpid").alias("trpid")).distinct()
+    # One pass: each response brings the true start of its hours; a window has few responses.
+    edges = F.col("trafficData")["volume"]["byHour"]["edges"]
+    instants = F.filter(F.transform(edges, lambda e: e["node"]["from"].try_cast("timestamp")), lambda t: t.isNotNull())
+    windows = responses.groupBy(F.col("requested_trpid").alias("trpid"), wall_clock_of("from_param").alias("window_from")).agg(
+        F.count(F.lit(1)).alias("responses"), F.size(F.array_distinct(F.flatten(F.collect_list(instants)))).alias("hours"))
     starts = F.sequence(F.lit(start).cast("timestamp_ntz"), F.lit(end).cast("timestamp_ntz"),
                         F.make_dt_interval(F.lit(stride_days)))
-    grid = stations.select("trpid", F.explode(starts).alias("window_from")).withColumn(
+    grid = windows.select("trpid").distinct().select("trpid", F.explode(starts).alias("window_from")).withColumn(
         "window_to", F.col("window_from") + F.make_dt_interval(F.lit(width_days)))
-
-    keyed = responses.select(F.col("requested_trpid").alias("trpid"), wall_clock_of("from_param").alias("window_from"),
-                             F.col("trafficData")["volume"]["byHour"]["edges"].alias("_edges"))
-    counts = keyed.groupBy("trpid", "window_from").agg(F.count(F.lit(1)).alias("responses"))
-    node = F.col("_e")["node"]
-    hours = (keyed.select("trpid", "window_from", F.explode("_edges").alias("_e"))
-             .where(node.isNotNull() & node["from"].isNotNull())
-             .groupBy("trpid", "window_from")
-             .agg(F.count_distinct(node["from"].try_cast("timestamp")).alias("hours")))
-    out = grid.join(counts, ["trpid", "window_from"], "left").join(hours, ["trpid", "window_from"], "left")
+    out = grid.join(windows, ["trpid", "window_from"], "left")
     return out.select("trpid", "window_from", "window_to",
                       F.coalesce(F.col("responses"), F.lit(0)).alias("responses"),
                       F.coalesce(F.col("hours"), F.lit(0)).cast("bigint").alias("hours"))

@@ -3,6 +3,7 @@ import re
 
 from roadlens import jobs
 from roadlens.plans.refresh import INPUTS, refresh
+from roadlens.session import checkpoint_root
 from roadlens.schemas import ACCIDENT_EXPORT, LANE_KEYS, LANE_MEASURES
 from roadlens.sources.sinks import VersionedTable
 from roadlens.sources.tables import input_path, read_input
@@ -67,3 +68,22 @@ def test_refresh_records_rejected_rows_and_takes_in_changed_inputs(spark, data_d
     unusable = sum(any(r[k] is None for k in LANE_KEYS + LANE_MEASURES) or not all(number.fullmatch(r[m]) for m in LANE_MEASURES)
                    for r in lanes)
     assert rejected["lane_hours"].count() == unusable > 0
+
+
+REPORTS = ["speeding_by_month", "speeding_by_hour_of_day", "speed_by_limit_class", "congestion_hours", "volume_by_road_section", "speed_vs_volume",
+           "station_week_profile_by_limit", "accident_rate_near_stations", "accident_hour_vs_typical"]
+
+
+def test_reports_on_published_tables_write_nothing(spark, data_dir, scratch):
+    base = os.path.join(data_dir, "sf0.001")
+    refresh(spark, base, scratch)
+
+    def rows(df):
+        return sorted([tuple(round(v, 6) if isinstance(v, float) else v for v in r) for r in df.collect()], key=repr)
+
+    work = os.path.join(checkpoint_root(spark), "roadlens")
+    want = {name: rows(getattr(jobs, name)(spark, base)) for name in REPORTS}
+    before = sorted(a for a, _, _ in os.walk(work))
+    for name in REPORTS:
+        assert rows(getattr(jobs, name)(spark, "no such folder", published=scratch)) == want[name], name
+    assert sorted(a for a, _, _ in os.walk(work)) == before
