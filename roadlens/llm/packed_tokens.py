@@ -22,12 +22,14 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import struct
 import unicodedata
 import uuid
 import zlib
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -43,10 +45,17 @@ BLOCK_IDS = 1 << 16  # a multiple of 8, so that every block ends on a whole byte
 TAIL = struct.Struct("<QQQII8s")
 MARK = b"IDSPACK1"
 NO_ID = np.iinfo(np.int64).min
-CACHED_WORDS = 500_000
+CACHED_WORDS = 700_000
+CHUNK_CHARS = 500_000
 MARKS = ".,;:!?*#$%&|)(\"-"  # end a word that is otherwise letters; the tokenizer takes them apart
-# Marks that can join the letter before them into one character.
-JOINING = sorted({mark for c in map(chr, range(0xC0, 0x3000)) for mark in unicodedata.normalize("NFD", c)[1:] if unicodedata.combining(mark)})
+# Letters whose small form depends on more than themselves, and marks that can join the letter before them into one character.
+JOINING = re.compile("[Σİ" + "".join(sorted({m for c in map(chr, range(0xC0, 0x3000)) for m in unicodedata.normalize("NFD", c)[1:] if unicodedata.combining(m)})) + "]")
+SEPARATOR = re.compile("[\x1c-\x1f]")  # white space to split(), text to the tokenizer
+
+
+def only_letters(word: str) -> bool:
+    """Whether a word is still nothing but letters once the tokenizer has composed and lower-cased it."""
+    return word.isalpha() and (word.isascii() or unicodedata.normalize("NFC", word).lower().isalpha())
 
 
 def pack(ids: np.ndarray, bits: int) -> bytes:
@@ -145,30 +154,78 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self.ends_word[[k for token, k in vocabulary.items() if token.endswith("</w>")]] = True
         self.cache: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, dtype=np.uint32).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def encode(self, text: str) -> np.ndarray:
-        if any(c in text for c in "\x1c\x1d\x1e\x1f"):  # white space to split(), text to the tokenizer
-            return np.frombuffer(self._encode([text])[0], dtype=np.uint32)
+    def _encode_letters(self, words: list[str]) -> list[bytes]:
+        """Words of letters only, encoded in one go and taken apart after the token that ends each."""
+        found: list[bytes] = []
+        for at in range(0, len(words), 512):
+            part = words[at:at + 512]
+            ids = np.array(self.tokenizer.encode_batch_fast([" ".join(part)], add_special_tokens=False)[0].ids, dtype=np.uint32)
+            ends = np.flatnonzero(self.ends_word[ids]) + 1
+            if len(ends) == len(part):
+                raw, places = ids.tobytes(), [0, *(4 * ends).tolist()]
+                found += [raw[a:b] for a, b in pairwise(places)]
+            else:  # a letter that the tokenizer doesn't take for one
+                found += self._encode(part)
+        return found
+
+    def _learn(self, words: list[str]) -> None:
+        """Cache the ids of words: letters and closing marks apart, since many words differ in their marks only."""
+        cache = self.cache
+        stems = {w: stem for w in words if (stem := w.rstrip(MARKS)) != w and only_letters(stem)}
+        parts = {part for w in words for part in ((stems[w], w[len(stems[w]):]) if w in stems else (w,))}
+        letters, others = [], []
+        for part in parts:
+            if part not in cache:
+                (letters if only_letters(part) else others).append(part)
+        cache.update(zip(letters, self._encode_letters(letters)))
+        cache.update(zip(others, self._encode(others)))
+        cache.update({w: cache[stem] + cache[w[len(stem):]] for w, stem in stems.items()})
+
+    def _words(self, text: str) -> list[str]:
         # The tokenizer lowers letters one by one; lower() looks at a capital sigma's neighbours.
         # It also joins marks to letters before that, and some only join the small letter.
-        as_is = not text.isascii() and ("Σ" in text or "İ" in text or any(mark in text for mark in JOINING))
-        words = (text if as_is else text.lower()).split()
-        cache = self.cache
-        missing = {w for w in words if w not in cache}
+        as_is = not text.isascii() and JOINING.search(text) is not None
+        return (text if as_is else text.lower()).split()
+
+    def encode_all(self, texts: list[str]) -> list[np.ndarray]:
+        """The ids of each text."""
+        split = [None if SEPARATOR.search(t) else self._words(t) for t in texts]
+        different = set().union(*[words for words in split if words])
+        missing = [w for w in different if w not in self.cache]
+        if missing and len(self.cache) + 2 * len(missing) > CACHED_WORDS:
+            self.cache.clear()
+            missing = list(different)
         if missing:
-            if len(cache) + 2 * len(missing) > CACHED_WORDS:
-                cache.clear()
-                missing = set(words)
-            stems = {w: stem for w in missing if (stem := w.rstrip(MARKS)) != w and stem.isalpha()}
-            parts = {part for w in missing for part in ((stems[w], w[len(stems[w]):]) if w in stems else (w,))}
-            new = [part for part in parts if part not in cache]
-            cache.update(zip(new, self._encode(new)))
-            cache.update({w: cache[stem] + cache[w[len(stem):]] for w, stem in stems.items()})
-        return np.frombuffer(b"".join([cache[w] for w in words]), dtype=np.uint32)
+            self._learn(missing)
+        cache = self.cache
+        return [np.frombuffer(self._encode([text])[0] if words is None else b"".join([cache[w] for w in words]), dtype=np.uint32)
+                for text, words in zip(texts, split)]
+
+    def encode(self, text: str) -> np.ndarray:
+        return self.encode_all([text])[0]
+
+
+def chunks(batch: pa.RecordBatch, most_chars: int = CHUNK_CHARS) -> Iterator[tuple[list, list[str]]]:
+    """Ids and texts of a batch's rows, as many at a time as hold most_chars together, one at least."""
+    ids, texts, chars = [], [], 0
+    for doc_id, body in zip(batch.column("id"), batch.column("body")):
+        text = body.as_py() or ""
+        if texts and chars + len(text) > most_chars:
+            yield ids, texts
+            ids, texts, chars = [], [], 0
+        ids.append(doc_id.as_py())
+        texts.append(text)
+        chars += len(text)
+    if texts:
+        yield ids, texts
 
 
 @lru_cache(maxsize=2)
@@ -204,8 +261,9 @@ def write_token_files(spark: SparkSession, docs: DataFrame, tokenizer_path: str,
                 files.create_dir(os.path.dirname(path), recursive=True)
                 out = files.open_output_stream(path)
                 writer = TokenFileWriter(out, bits)
-            for doc_id, body in zip(batch.column("id").to_pylist(), batch.column("body")):
-                writer.add(doc_id, np.concatenate([encoder.encode(body.as_py() or ""), end]))
+            for doc_ids, texts in chunks(batch):
+                for doc_id, ids in zip(doc_ids, encoder.encode_all(texts)):
+                    writer.add(doc_id, np.concatenate([ids, end]))
         if writer is not None:
             writer.close()
             out.close()

@@ -34,10 +34,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from roadlens.llm.packed_tokens import chunks
 from roadlens.llm.staging import read_table, staged
 
 BYTE_TOKENIZER, PIECE_MODEL = "byte_bpe_50k.json", "piece_bpe_32k.model"
-CHUNK_CHARS = 500_000
 CACHED_CHARS = 4_000_000  # of different words
 WIDE_SPACE = re.compile(r" \s|\s |^ | $")
 BETWEEN = re.compile(r"(?<=\S) (?=\S)")
@@ -212,16 +212,7 @@ def align(spark: SparkSession, docs: DataFrame, byte_tokenizer: str, piece_model
             return pa.RecordBatch.from_arrays([pa.array(ids, arrow[0].type), *[pa.array([f[c.name] for f in found], c.type) for c in list(arrow)[1:]]], schema=arrow)
 
         for batch in batches:
-            ids, texts, chars = [], [], 0
-            for doc_id, body in zip(batch.column("id"), batch.column("body")):
-                text = body.as_py() or ""
-                if texts and chars + len(text) > CHUNK_CHARS:
-                    yield results(ids, texts)
-                    ids, texts, chars = [], [], 0
-                ids.append(doc_id.as_py())
-                texts.append(text)
-                chars += len(text)
-            if texts:
+            for ids, texts in chunks(batch):
                 yield results(ids, texts)
 
     return rows.mapInArrow(run, out)

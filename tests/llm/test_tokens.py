@@ -47,6 +47,19 @@ def test_words_get_the_ids_of_the_whole_text():
         assert own.encode(text).tolist() == library.encode(text, add_special_tokens=False).ids
 
 
+def test_every_character_before_a_closing_mark():
+    from tokenizers import Tokenizer
+
+    path = os.path.join(FOLDER, packed_tokens.TOKENIZER_FILE)
+    library = Tokenizer.from_file(path)
+    library.encode_special_tokens = True
+    with open(path, encoding="utf-8") as source:
+        own = packed_tokens.WordEncoder(source.read())
+    texts = [f"a{chr(c)}. {chr(c)}! {chr(c)}" for c in range(1, 0x20000) if not 0xD800 <= c < 0xE000]
+    for text, whole in zip(texts, library.encode_batch(texts, add_special_tokens=False)):
+        assert own.encode(text).tolist() == whole.ids, ascii(text)
+
+
 @pytest.mark.parametrize("bits", [1, 7, 8, 13, 16, 17, 32])
 def test_files_give_back_any_document(bits):
     rng = np.random.default_rng(bits)
