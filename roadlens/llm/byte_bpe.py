@@ -294,10 +294,10 @@ def decode(spark: SparkSession, encoded: DataFrame, ranks_path: str, ids_col: st
 
 
 def encoding_digests(spark: SparkSession, docs: DataFrame, ranks_path: str) -> DataFrame:
-    """Encodes and decodes every document; per document the number of ids and digests of ids and decoded bytes."""
+    """Encodes and decodes every document: its ids, their number, and digests of ids and decoded bytes."""
     encoded = encode(spark, docs.select("doc_id", "text"), ranks_path).drop("text")
     decoded = decode(spark, encoded, ranks_path)
-    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+    return decoded.select("doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"),
                           F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
                           F.sha2("decoded", 256).alias("decoded_sha256"))
 
@@ -305,4 +305,4 @@ def encoding_digests(spark: SparkSession, docs: DataFrame, ranks_path: str) -> D
 def byte_bpe_round_trip(spark: SparkSession, inputs_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Byte-level BPE of every document and back."""
     ranks = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANKS_FILE)
-    return encoding_digests(spark, read_table(spark, inputs_dir, "documents"), ranks)
+    return encoding_digests(spark, read_table(spark, inputs_dir, "documents"), ranks).drop("ids")

@@ -4,8 +4,10 @@ Each document has a fixed pseudo-random place on a line of 2^60 points. A source
 that may fill part of its words once more takes the documents below a threshold
 on that line. The threshold comes from a histogram of words by source and
 stretch of the line: the stretch in which the budget ends is cut again, and only
-its rows are counted anew, until the stretches hold about one document each. No
-documents are sorted, and reruns give the same mix.
+its rows are counted anew, until the stretches hold about one document each. Where
+that document is too long for what is left of a small source's budget, it is left
+out and the search goes on behind it. No documents are sorted, and reruns give the
+same mix.
 
 Defined results: a null text has size 0, a null source is a source of its own
 and comes last. Repeated rows share their place and are taken together. A source
@@ -14,6 +16,8 @@ without words has target 0. An empty table gives an empty result.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -23,6 +27,10 @@ WORD = r"[^\x20\x09-\x0D]+"
 LINE_BITS = 60
 LEVEL_BITS = 12
 LEVELS = 4
+LAST_BITS = LINE_BITS - LEVELS * LEVEL_BITS
+LINE_END = 1 << LINE_BITS
+MISSED = 0.01  # part of its target that a source may miss before documents too long for it are left out
+MOST_SKIPPED = 12
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_repeats: int = 3) -> DataFrame:
@@ -50,37 +58,69 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_r
             .select("source", "source_size", F.least("limit", F.col("weight") * F.col("common")).alias("target")))
 
 
-def _thresholds(spark: SparkSession, sizes: DataFrame, targets: DataFrame) -> DataFrame:
-    """Per source: whole copies to take, and the place on the line below which documents are taken once more."""
-    copies = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0).cast("long")
-    state = (targets.withColumn("copies", copies)
-             .withColumn("budget", F.col("target") - F.col("copies") * F.col("source_size"))
-             .withColumn("start", F.lit(0).cast("long")))
-    state = staged(spark, state, "mix-targets")
-    width = LINE_BITS
+def _last_stretch(spark: SparkSession, sizes: DataFrame, state: DataFrame) -> DataFrame:
+    """state with `start`, the stretch of the line in which each source's budget ends, the words in it, and the budget left before it.
+
+    Only documents from `after` on count. Where the budget covers all of them, start is the end of the line.
+    """
+    state, width = state.withColumn("start", F.lit(0).cast("long")).withColumn("last_words", F.lit(0).cast("long")), LINE_BITS
     for _ in range(LEVELS):
         # `start` opens the stretch in which the budget ends; cut that stretch again.
         finer = width - LEVEL_BITS
-        inside = sizes.join(state.select(F.col("source").alias("of"), "start"), F.col("source").eqNullSafe(F.col("of")))
-        inside = inside.where(F.shiftright("place", width) == F.shiftright("start", width))
+        inside = sizes.join(state.select(F.col("source").alias("of"), "start", "after"), F.col("source").eqNullSafe(F.col("of")))
+        inside = inside.where((F.shiftright("place", width) == F.shiftright("start", width)) & (F.col("place") >= F.col("after")))
         histogram = inside.groupBy("source", F.shiftright("place", finer).alias("cell")).agg(F.sum("size").alias("words"))
         running = Window.partitionBy("source").orderBy("cell")
         upto = histogram.withColumn("upto", F.sum("words").over(running))
         joined = upto.join(state.select(F.col("source").alias("of"), "budget"), F.col("source").eqNullSafe(F.col("of")))
-        # The first cell whose running sum passes the budget; past the last cell if none does.
+        # The first cell whose running sum passes the budget.
         ends = joined.groupBy("source").agg(
-            F.min(F.when(F.col("upto") > F.col("budget"), F.struct("cell", (F.col("upto") - F.col("words")).alias("spent"), "words"))).alias("end"))
+            F.min(F.when(F.col("upto") > F.col("budget"), F.struct("cell", (F.col("upto") - F.col("words")).alias("spent"), "words"))).alias("end"),
+            F.sum("words").alias("all"))
         ends = ends.withColumnRenamed("source", "of")
+        at_end = F.col("start") == LINE_END
         state = (state.join(ends, F.col("source").eqNullSafe(F.col("of")), "left")
-                 .select("source", "source_size", "target", "copies",
-                         (F.col("budget") - F.coalesce("end.spent", F.lit(0))).alias("budget"),
-                         F.coalesce(F.shiftleft("end.cell", finer), F.col("start")).alias("start"),
+                 .select(*[c for c in state.columns if c not in ("budget", "start", "last_words")],
+                         (F.col("budget") - F.coalesce("end.spent", F.when(at_end, 0).otherwise(F.col("all")), F.lit(0))).alias("budget"),
+                         F.coalesce(F.shiftleft("end.cell", finer), F.lit(LINE_END)).alias("start"),
                          F.coalesce("end.words", F.lit(0)).alias("last_words")))
         state = staged(spark, state, "mix-level")
         width = finer
-    # The last stretch is taken whole if that comes nearer to the budget.
-    end = F.when(F.col("budget") * 2 > F.col("last_words"), F.col("start") + F.lit(1 << width)).otherwise(F.col("start"))
-    return state.select("source", "source_size", "target", "copies", end.alias("below"))
+    return state
+
+
+def _thresholds(spark: SparkSession, sizes: DataFrame, targets: DataFrame) -> DataFrame:
+    """Per source: whole copies to take, the place on the line below which documents are taken once more, and the stretches left out there."""
+    copies = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0).cast("long")
+    state = (targets.withColumn("copies", copies)
+             .withColumn("budget", (F.col("target") - F.col("copies") * F.col("source_size")).cast("double"))
+             .withColumn("after", F.lit(0).cast("long")).withColumn("skipped", F.array().cast("array<struct<cell: long, words: long>>")))
+    state = staged(spark, state, "mix-targets")
+    done: list[DataFrame] = []
+    miss = F.col("target") * MISSED
+    for k in range(MOST_SKIPPED + 1):
+        state = _last_stretch(spark, sizes, state)
+        # A document too long for the rest of a small source's budget is left out, and the rest goes to those behind it.
+        open_ = (F.col("budget") > miss) & (F.col("last_words") > F.col("budget") + miss) if k < MOST_SKIPPED else F.lit(False)
+        done.append(state.where(~open_))
+        skipped = F.struct(F.shiftright("start", LAST_BITS).alias("cell"), F.col("last_words").alias("words"))
+        state = state.where(open_).withColumns({"skipped": F.array_append("skipped", skipped), "after": F.col("start") + F.lit(1 << LAST_BITS)})
+        if state.isEmpty():
+            break
+    # The last stretch is taken whole if that comes nearer to the budget; so is the stretch left out that fits best what is missing then.
+    whole = F.col("budget") * 2 > F.col("last_words")
+    below = F.when(F.col("target") == 0, 0).when(whole, F.col("start") + F.lit(1 << LAST_BITS)).otherwise(F.col("start"))
+    missing = F.col("budget") - F.when(whole, F.col("last_words")).otherwise(0)
+    fits = F.array_min(F.transform(F.filter("skipped", lambda s: s["words"] < F.col("missing") * 2),
+                                   lambda s: F.struct(F.abs(s["words"] - F.col("missing")).alias("off"), s["cell"].alias("cell"))))
+    left_out = F.filter(F.col("skipped")["cell"], lambda cell: ~cell.eqNullSafe(F.col("fits.cell")))
+    return (reduce(DataFrame.unionByName, done).withColumn("below", below).withColumn("missing", missing).withColumn("fits", fits)
+            .select("source", "source_size", "target", "copies", "below", left_out.alias("skipped")))
+
+
+def _once_more(below: str, skipped: str, place: F.Column) -> F.Column:
+    """Whether a document lies below its source's threshold and isn't left out there."""
+    return ((place < F.col(below)) & ~F.array_contains(skipped, F.shiftright(place, LAST_BITS))).cast("long")
 
 
 def _place(id_col: str, text_col: str) -> F.Column:
@@ -102,7 +142,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id", te
                 weights: tuple[int, ...] = (1, 2, 3), max_repeats: int = 3) -> DataFrame:
     """One row per document: id, source, size, source_size, target, repeats (how often the mix takes it) and taken (its words in the mix)."""
     sizes, plan = mix_plan(spark, docs, id_col, text_col, source_col, weights, max_repeats)
-    repeats = F.col("copies") + (F.col("place") < F.col("below")).cast("long")
+    repeats = F.col("copies") + _once_more("below", "skipped", F.col("place"))
     return (sizes.join(plan, F.col("source").eqNullSafe(F.col("of")))
             .withColumn("repeats", F.least(repeats, F.lit(max_repeats)))
             .select("id", "source", "size", "source_size", "target", "repeats", (F.col("size") * F.col("repeats")).alias("taken")))
@@ -115,8 +155,8 @@ def mixed_documents(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id"
     The texts are joined with one row per source only, so they need no shuffle.
     """
     _, plan = mix_plan(spark, docs, id_col, text_col, source_col, weights, max_repeats)
-    plan = plan.select(F.col("of").alias("__of"), F.col("copies").alias("__copies"), F.col("below").alias("__below"))
-    repeats = F.least(F.col("__copies") + (_place(id_col, text_col) < F.col("__below")).cast("long"), F.lit(max_repeats))
+    plan = plan.select(F.col("of").alias("__of"), F.col("copies").alias("__copies"), F.col("below").alias("__below"), F.col("skipped").alias("__skipped"))
+    repeats = F.least(F.col("__copies") + _once_more("__below", "__skipped", _place(id_col, text_col)), F.lit(max_repeats))
     return (docs.join(plan, F.col(source_col).eqNullSafe(F.col("__of")))
             .withColumn("__copy", F.explode(F.array_repeat(F.lit(1), repeats.cast("int"))))
             .select(*docs.columns))

@@ -170,13 +170,18 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id"
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                          shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
-    """The rows of docs that stay: of each group of near copies the document with the smallest id.
+    """The rows of docs that stay, one of each group of near copies: that with the smallest id; ties go to the text that hashes lowest.
 
-    Rows without an id stay only where their whole group has none.
+    A row without an id stays only where its whole group has none. Of repeated rows one stays.
     """
-    marked = near_duplicates(spark, docs, id_col, text_col, shingle_words, max_bits)
-    keepers = marked.where(F.col("id").eqNullSafe(F.col("component_id"))).select(F.col("id").alias("__kept")).distinct()
-    return docs.join(keepers, F.col(id_col).eqNullSafe(F.col("__kept")), "left_semi")
+    numbered = staged(spark, docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), F.monotonically_increasing_id().alias("row")),
+                      "numbered-documents")
+    own = F.col("doc")
+    rank = F.struct(own[id_col].isNull().alias("none"), own[id_col].alias("id"), F.xxhash64(F.coalesce(own[text_col], F.lit(""))).alias("text"), "row")
+    marked = near_duplicates(spark, numbered.select("row", own[text_col].alias("body")), "row", "body", shingle_words, max_bits)
+    kept = (marked.select(F.col("id").alias("row"), "component_id").join(numbered.select("row", rank.alias("rank")), "row")
+            .groupBy("component_id").agg(F.min("rank").alias("first")).select("first.row"))
+    return numbered.join(kept, "row", "left_semi").select("doc.*")
 
 
 def near_copies(spark: SparkSession, inputs_dir: str) -> DataFrame:

@@ -106,3 +106,14 @@ def test_empty_tables(spark):
     assert exact_dedup.exact_duplicates(spark, empty).count() == 0
     assert simhash.near_duplicates(spark, empty).count() == 0
     assert repeats.remove_repeats(spark, empty).count() == 0
+
+
+def test_one_row_of_each_near_copy_group_stays(spark):
+    text = " ".join(f"word{k}" for k in range(80))
+    rows = [(None, text, 1), (None, text, 2), (5, text + " more", 3), (5, text + " more", 4), (None, "another text altogether", 5), (None, "another text altogether", 5),
+            (7, None, 6), (8, "", 7)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, __kept int").repartition(3)
+    kept = simhash.drop_near_duplicates(spark, docs)
+    assert kept.columns == docs.columns
+    assert sorted([(r.doc_id, r.text or "") for r in kept.collect()], key=repr) == sorted([(5, text + " more"), (None, "another text altogether"), (7, "")], key=repr)
+    assert simhash.drop_near_duplicates(spark, docs.limit(0)).count() == 0

@@ -43,6 +43,20 @@ def test_mix_comes_near_its_targets(spark):
     assert again.columns == docs.columns and again.count() == sum(r["repeats"] for r in found)
 
 
+def test_a_long_document_does_not_end_a_small_source(spark):
+    rows = [("a", "w " * 10) for _ in range(3000)]
+    for k in range(12):  # small sources of few long and some short documents
+        rows += [(f"b{k}", "w " * n) for n in (3000, 2500, *[120] * 30, 60, 40)]
+    docs = spark.createDataFrame([(k, t, s) for k, (s, t) in enumerate(rows)], "doc_id long, text string, source string").repartition(5)
+    found = mixing.mix_sources(spark, docs).collect()
+    for source in {s for s, _ in rows}:
+        own = [r for r in found if r["source"] == source]
+        assert abs(sum(r["taken"] for r in own) - own[0]["target"]) <= 0.1 * own[0]["target"], source
+    again = {r["id"]: r["repeats"] for r in mixing.mix_sources(spark, docs).collect()}
+    assert again == {r["id"]: r["repeats"] for r in found}
+    assert mixing.mixed_documents(spark, docs).count() == sum(again.values())
+
+
 def test_shards_are_even_and_gapless(spark):
     rows = spark.range(0, 1003, 1, 7).selectExpr("id as doc_id", "cast(null as string) as text", "1 as slot")
     found = sharding.shuffle_into_shards(spark, rows, 8, seed=3).collect()
