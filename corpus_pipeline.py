@@ -35,7 +35,7 @@ def mixed(spark: SparkSession, docs: DataFrame, inputs_dir: str) -> DataFrame:
 
 
 def encoded(spark: SparkSession, docs: DataFrame, inputs_dir: str) -> DataFrame:
-    """Token ids of every document, with the number and digests of ids and decoded bytes."""
+    """Token ids of every document, with their number and digests of ids and decoded bytes."""
     return byte_bpe.encoding_digests(spark, docs, os.path.join(os.environ["TOKENIZER_DIR"], byte_bpe.RANKS_FILE))
 
 
