@@ -178,13 +178,16 @@ class WordEncoder:
 
     def _learn(self, words: list[str]) -> None:
         """Cache the ids of words: letters and closing marks apart, since many words differ in their marks only."""
-        cache = self.cache
-        stems = {w: stem for w in words if (stem := w.rstrip(MARKS)) != w and only_letters(stem)}
-        parts = {part for w in words for part in ((stems[w], w[len(stems[w]):]) if w in stems else (w,))}
-        letters, others = [], []
-        for part in parts:
-            if part not in cache:
-                (letters if only_letters(part) else others).append(part)
+        cache, stems, letters, others = self.cache, {}, [], []
+        for w in words:
+            if w.isalpha():
+                (letters if only_letters(w) else others).append(w)
+            elif (stem := w.rstrip(MARKS)) != w and only_letters(stem):
+                stems[w] = stem
+            else:
+                others.append(w)
+        letters += [stem for stem in set(stems.values()).difference(letters) if stem not in cache]
+        others += [mark for mark in {w[len(stem):] for w, stem in stems.items()} if mark not in cache]
         cache.update(zip(letters, self._encode_letters(letters)))
         cache.update(zip(others, self._encode(others)))
         cache.update({w: cache[stem] + cache[w[len(stem):]] for w, stem in stems.items()})

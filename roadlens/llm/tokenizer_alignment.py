@@ -23,9 +23,9 @@ from __future__ import annotations
 import hashlib
 import os
 import re
-from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +38,7 @@ from roadlens.llm.packed_tokens import chunks
 from roadlens.llm.staging import read_table, staged
 
 BYTE_TOKENIZER, PIECE_MODEL = "byte_bpe_50k.json", "piece_bpe_32k.model"
+TOGETHER = 256  # words encoded at once
 CACHED_CHARS = 4_000_000  # of different words
 WIDE_SPACE = re.compile(r" \s|\s |^ | $")
 BETWEEN = re.compile(r"(?<=\S) (?=\S)")
@@ -45,43 +46,36 @@ WIDE_GROUP = 1 << 12  # links from which on a group's equal ids are counted befo
 FREQUENT_PAIRS = 1_000_000
 
 
-def _next_shared(a: np.ndarray, b: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """The first end from a[at] on that is also in b. The last ends of both are equal."""
+def _follow(leap: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Each place after leaping on until a leap leads nowhere else."""
     at, moving = at.copy(), np.arange(len(at))
     while len(moving):
-        leap = np.searchsorted(a, b[np.searchsorted(b, a[at[moving]])])
-        moved = leap != at[moving]
-        at[moving] = leap
-        moving = moving[moved]
-    return at
-
-
-def _last_shared(a: np.ndarray, b: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """The last end up to a[at] that is also in b; -1 if there is none."""
-    at = at.copy()
-    moving = np.flatnonzero(at >= 0)
-    while len(moving):
-        other = np.searchsorted(b, a[at[moving]], "right") - 1
-        leap = np.where(other >= 0, np.searchsorted(a, b[other], "right") - 1, -1)
-        moved = (leap != at[moving]) & (leap >= 0)
-        at[moving] = leap
+        there = leap[at[moving]]
+        moved = there != at[moving]
+        at[moving] = there
         moving = moving[moved]
     return at
 
 
 def shared_cuts(a: np.ndarray, b: np.ndarray, wholes: np.ndarray) -> np.ndarray:
     """Places in a of all ends that a and b share. wholes: such places known beforehand, the last one among them."""
+    # Bisection for all ends in order: the next end in the other list, and from there back to this one.
+    next_b = np.searchsorted(b, a)
+    onward = np.searchsorted(a, b)[next_b]
+    last_b = next_b - (b[next_b] != a)
+    back = np.where(last_b >= 0, np.searchsorted(a, b, "right")[last_b] - 1, -1)
+    back = np.append(back, -1)  # -1 leads to itself
     cuts = [wholes]
     low, high = np.concatenate([[-1], wholes[:-1]]), wholes
     while len(low):
         open_ = high - low > 1
         low, high = low[open_], high[open_]
         middle = (low + high) // 2
-        right = _next_shared(a, b, middle)
+        right = _follow(onward, middle)
         split = right < high
         # Nothing shared from the middle on: all that is left lies before it.
         before = ~split
-        left = np.maximum(_last_shared(a, b, middle[before] - 1), low[before])
+        left = np.maximum(_follow(back, middle[before] - 1), low[before])
         found = left > low[before]
         cuts += [right[split], left[found]]
         low, high = (np.concatenate([low[split], right[split], low[before][found]]), np.concatenate([right[split], high[split], left[found]]))
@@ -114,6 +108,12 @@ class Alignment:
         return pairs, counts
 
 
+def _cut(ids: np.ndarray, token_ends: np.ndarray, ends: np.ndarray) -> list[bytes]:
+    """The ids up to each of the given byte positions, at which a token ends."""
+    raw, places = ids.tobytes(), (4 * (np.searchsorted(token_ends, ends) + 1)).tolist()
+    return [raw[a:b] for a, b in pairwise([0, *places])]
+
+
 class TokenizerPair:
     """A byte-level BPE definition of the tokenizers library and a sentencepiece model, with the bytes of each token."""
 
@@ -133,17 +133,29 @@ class TokenizerPair:
         self.a_bytes = [bytes(byte[c] for c in t) if all(c in byte for c in t) else t.encode() for t in tokens]
         self.b_bytes = [bytes([int(self.b.id_to_piece(k)[3:5], 16)]) if self.b.is_byte(k) else self.b.id_to_piece(k).replace("▁", " ").encode()
                         for k in range(self.b.get_piece_size())]
-        self.a_known, self.b_known, self.chars = {}, {}, 0
+        self.known, self.chars = {}, 0
         self.a_sizes, self.b_sizes = (np.array([len(t) for t in side]) for side in (self.a_bytes, self.b_bytes))
 
     def _learn(self, words: list[str]) -> None:
         """Encode words that come after a space in both; None for those that either doesn't give back."""
-        spaced = [" " + w for w in words]
-        for word, text, a, b in zip(words, spaced, self.a.encode_batch_fast(spaced, add_special_tokens=False), self.b.encode(words, num_threads=1)):
-            raw, a = text.encode(), a.ids
-            whole = b"".join([self.a_bytes[t] for t in a]) == raw == b"".join([self.b_bytes[t] for t in b])
-            self.a_known[word], self.b_known[word] = (array("i", a).tobytes(), array("i", b).tobytes()) if whole else (None, None)
-            self.chars += len(word)
+        # White space at a word's edge would join the space between words.
+        plain = [w for w in words if w and not (w[0].isspace() or w[-1].isspace())]
+        alone = [[w] for w in set(words).difference(plain)]
+        for part in [*[plain[at:at + TOGETHER] for at in range(0, len(plain), TOGETHER)], *alone]:
+            self.chars += sum(map(len, part))
+            joined = " ".join(part)
+            a = np.array(self.a.encode_batch_fast([" " + joined], add_special_tokens=False)[0].ids, np.int32)
+            b = np.array(self.b.encode(joined), np.int32)
+            # Where the tokens give all words back, each word's bytes end with a token.
+            ends = np.cumsum([len(w.encode()) + 1 for w in part])
+            whole = (" " + joined).encode()
+            if b"".join([self.a_bytes[t] for t in a.tolist()]) == whole == b"".join([self.b_bytes[t] for t in b.tolist()]):
+                self.known.update(zip(part, zip(_cut(a, np.cumsum(self.a_sizes[a]), ends), _cut(b, np.cumsum(self.b_sizes[b]), ends))))
+            elif len(part) > 1:
+                for half in (part[:len(part) // 2], part[len(part) // 2:]):
+                    self._learn(half)
+            else:
+                self.known[part[0]] = None
 
     def ids(self, texts: list[str]) -> list[tuple[np.ndarray, np.ndarray] | None]:
         """Ids of a space and each text in both, None if either loses a byte.
@@ -152,16 +164,16 @@ class TokenizerPair:
         """
         split = [(BETWEEN.split(t) if WIDE_SPACE.search(t) else t.split(" ")) if t else [] for t in texts]
         different = set().union(*split)
-        missing = [w for w in different if w not in self.a_known]
+        missing = [w for w in different if w not in self.known]
         if missing and self.chars > CACHED_CHARS:
-            self.a_known, self.b_known, self.chars = {}, {}, 0
+            self.known, self.chars = {}, 0
             missing = list(different)
         self._learn(missing)
         found = []
         for words in split:
-            a = [self.a_known[w] for w in words]
-            found.append(None if not a or None in a else
-                         (np.frombuffer(b"".join(a), np.int32), np.frombuffer(b"".join([self.b_known[w] for w in words]), np.int32)))
+            both = [self.known[w] for w in words]
+            found.append(None if not both or None in both else
+                         tuple(np.frombuffer(b"".join(side), np.int32) for side in zip(*both)))
         return found
 
     def align(self, texts: list[str]) -> list[Alignment | None]:
