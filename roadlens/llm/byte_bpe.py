@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from roadlens.llm.staging import read_table
+from roadlens.llm.staging import kept_in_worker, read_table
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 CHUNK_CHARS = 1 << 20
@@ -227,9 +227,8 @@ class ByteBpe:
         return self.blob[at], ends[offsets]
 
 
-@lru_cache(maxsize=2)
 def _bpe(lines: str) -> ByteBpe:
-    return ByteBpe(lines)
+    return kept_in_worker(("byte-level BPE", lines), lambda: ByteBpe(lines))
 
 
 def _with_column(batch: pa.RecordBatch, name: str, values: pa.Array) -> pa.RecordBatch:

@@ -6,12 +6,29 @@ a re-read and never a result.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Hashable
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlens.session import new_run_dir
 
 
+_kept: dict[Hashable, Any] = {}
+
+
+def kept_in_worker(key: Hashable, build: Callable[[], Any]) -> Any:
+    """A large object that tasks of one Python worker share. Asking for another one lets go of it.
+
+    Workers outlive a stage, so without this each would hold what all earlier stages needed.
+    """
+    if key not in _kept:
+        _kept.clear()
+        _kept[key] = build()
+    return _kept[key]
+
+
 def shared_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder name below the session's shared folder."""
     path = new_run_dir(spark, f"llm-{name}")

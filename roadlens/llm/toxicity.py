@@ -37,7 +37,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from roadlens.llm.staging import read_table, staged
+from roadlens.llm.staging import kept_in_worker, read_table, staged
 
 WORD = re.compile(r"[^\W\d_]+")
 MAX_EXAMPLES = 3_000
@@ -211,12 +211,12 @@ def fit(spark: SparkSession, docs: DataFrame, labels: DataFrame, id_col: str = "
     shared = spark.sparkContext.broadcast({w: k for k, w in enumerate(names.to_pylist())})
 
     def document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = shared.value
+        vocabulary = kept_in_worker(("toxicity words", id(shared.value)), lambda: shared.value)
         rows, holding = 0, np.zeros(len(vocabulary), dtype=np.int64)
         for batch in batches:
             rows += len(batch)
-            for text in batch.column("body").to_pylist():
-                holding[[vocabulary[w] for w in set(WORD.findall(text.lower())) if w in vocabulary]] += 1
+            for text in batch.column("body"):
+                holding[[vocabulary[w] for w in set(WORD.findall(text.as_py().lower())) if w in vocabulary]] += 1
         terms = np.flatnonzero(holding)
         yield pa.RecordBatch.from_arrays([pa.array(np.r_[-1, terms], pa.int32()), pa.array(np.r_[rows, holding[terms]], pa.int64())], ["term", "n"])
 
@@ -246,8 +246,9 @@ def score(spark: SparkSession, docs: DataFrame, model: NearestExamples, text_col
     own = docs.drop("score", "predicted", "evidence")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        examples = kept_in_worker(("toxicity", shared.value), lambda: shared.value)
         for batch in batches:
-            results = [shared.value.score(t) for t in batch.column(text_col).to_pylist()]
+            results = [examples.score(t.as_py()) for t in batch.column(text_col)]
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array([r[0] for r in results], pa.float64()), pa.array([int(r[0] >= 0.5) for r in results], pa.int32()),
                  pa.array([r[1] for r in results], pa.list_(pa.string()))], [*batch.schema.names, "score", "predicted", "evidence"])
