@@ -1,9 +1,10 @@
 import datetime as dt
+import glob
 import os
 
 from pyspark.sql import functions as F
 
-from roadlens import schemas
+from roadlens import jobs, schemas
 from roadlens.plans import speed, traffic
 from roadlens.sources.sinks import VersionedTable
 from roadlens.streaming.accidents import stream_daily_counts
@@ -67,6 +68,16 @@ def test_accident_counts_ignore_repeated_exports(spark, scratch):
     assert got == [(2, 1)]
 
 
+def test_small_files_are_counted_in_one_batch(spark, scratch, monkeypatch):
+    rows = [(i, "RV1 S1D1 m5", "2021-05-01", "10:00", "50", "x", "t", "Dagslys", "Ja", "", "v", "k", None) for i in range(4)]
+    spark.createDataFrame(rows, schemas.ACCIDENT_EXPORT).coalesce(1).write.option("maxRecordsPerFile", 1).parquet(
+        os.path.join(scratch, "accident_export.parquet"))
+    monkeypatch.setattr(jobs, "new_run_dir", lambda spark, job: os.path.join(scratch, job))
+    counts = jobs.accident_stream_daily_counts(spark, scratch).collect()
+    assert [tuple(r)[1:] for r in counts] == [(4, 0)]
+    assert len(glob.glob(os.path.join(scratch, "**", "checkpoint", "commits", "[0-9]*"), recursive=True)) == 1
+
+
 def test_versioned_table_merge_is_idempotent(spark, scratch):
     t = VersionedTable(spark, os.path.join(scratch, "vt"), schema=schemas.STATIONS)
     batch = spark.createDataFrame([("1V1", "r", "A", 1.0, 2.0, 50), ("2V2", "r", "B", 1.0, 2.0, 60)], schemas.STATIONS)
