@@ -11,6 +11,7 @@ from roadlens.streaming.accidents import stream_daily_counts
 from roadlens.streaming.common import file_stream
 from roadlens.streaming.lanes import incremental_hourly_speed, stream_lane_rollup
 from roadlens.streaming.traffic import stream_traffic
+from roadlens.streaming.volume import parsed_hours
 
 
 def lane(station, name, fra, felt, vol, spd):
@@ -147,3 +148,20 @@ def test_a_refetch_that_moves_an_hours_end_moves_the_traffic_row(spark, scratch)
     # Once more, now that the traffic rows are there: the hour before is all that is left at six o'clock.
     hours(spark, responses, "c", 3, dt.datetime(2021, 3, 2), (day + "06:00:00+01:00", day + "08:00:00+01:00", 11))
     assert run() == batch() and len(batch()) == 1
+
+
+def test_a_batch_of_responses_is_read_once(spark, scratch):
+    day = "2021-01-01T"
+    hours(spark, scratch + "/in", "a", 1, dt.datetime(2021, 1, 2), (day + "05:00:00+01:00", day + "06:00:00+01:00", 110), (day + "06:00:00+01:00", None, 10))
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    batch = spark.read.schema(schemas.VOLUME_RESPONSES).parquet(scratch + "/in/*").mapInArrow(counted, schemas.VOLUME_RESPONSES)
+    with parsed_hours(batch, scratch + "/hours", scratch + "/quarantine") as found:
+        assert [r.volume for r in found.collect()] == [110] and found.select("trpid").first()[0] == "1V1"
+    assert read.value == 1
+    assert [r.reason for r in spark.read.parquet(scratch + "/quarantine").collect()] == ["hour without to"]
