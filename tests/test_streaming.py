@@ -47,6 +47,15 @@ def test_lane_stream_rollup_equals_batch(spark, scratch):
     assert sorted(tuple(r) for r in again.read().collect()) == want
 
 
+def test_small_lane_files_are_rolled_up_in_one_batch(spark, scratch, monkeypatch):
+    spark.createDataFrame(ROWS, schemas.LANE_HOURS).coalesce(1).write.option("maxRecordsPerFile", 2).parquet(os.path.join(scratch, "lane_hours.parquet"))
+    monkeypatch.setattr(jobs, "new_run_dir", lambda spark, job: os.path.join(scratch, job))
+    got = jobs.lane_stream_rollup(spark, scratch).collect()
+    want = speed.hourly_speed(spark.createDataFrame(ROWS, schemas.LANE_HOURS)).collect()
+    assert sorted(map(tuple, got)) == sorted(map(tuple, want))
+    assert len(glob.glob(os.path.join(scratch, "**", "checkpoint", "commits", "[0-9]*"), recursive=True)) == 1
+
+
 def test_incremental_hourly_speed_rerun_is_stable(spark, scratch):
     df = spark.createDataFrame(ROWS, schemas.LANE_HOURS)
     first = [("d1", df.limit(3)), ("d2", spark.createDataFrame(ROWS[3:], schemas.LANE_HOURS))]
