@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadlens.functions.time import wall_clock_of
@@ -37,18 +37,23 @@ def request_windows(responses: DataFrame, start: str = GRID_START, end: str = GR
 def volume_gap_fill(latest: DataFrame, max_gap: int = 6) -> DataFrame:
     """Linear interpolation across gaps of 1..max_gap hours between delivered volumes.
 
-    Input: one row per (trpid, hour_utc) with volume. For each delivered hour
-    the next delivered hour is found by probing the following max_gap + 1
-    hours with an equi-join (no per-station sort), so a station with a very
-    long series is spread over many tasks.
+    Input: one row per (trpid, hour_utc) with volume. Each station's hours are
+    dealt out in blocks of a month, so a station with a very long series is
+    spread over many tasks. The first hours of a block also stand in the block
+    before it, where they only end gaps.
     """
-    known = latest.where(F.col("volume").isNotNull()).select("trpid", "hour_utc", F.col("volume").cast("double").alias("v0"))
-    probes = known.select("trpid", "hour_utc", "v0", F.explode(F.sequence(F.lit(1), F.lit(max_gap + 1))).alias("k"))
-    probes = probes.withColumn("_t", F.col("hour_utc") + F.make_dt_interval(F.lit(0), F.col("k")))
-    targets = known.select("trpid", F.col("hour_utc").alias("_t"), F.col("v0").alias("v1"))
-    nxt = probes.join(targets, ["trpid", "_t"]).groupBy("trpid", "hour_utc", "v0").agg(
-        F.min(F.struct("k", "v1")).alias("_n"))
-    gaps = nxt.select("trpid", "hour_utc", "v0", F.col("_n.k").alias("k"), F.col("_n.v1").alias("v1")).where(
+    block_hours = max(720, max_gap + 1)
+    micros, hour_micros = F.unix_micros("hour_utc"), F.lit(3_600_000_000)
+    known = latest.where(F.col("trpid").isNotNull() & F.col("hour_utc").isNotNull() & F.col("volume").isNotNull()).select(
+        "trpid", "hour_utc", F.col("volume").cast("double").alias("v0"), F.pmod(micros, hour_micros).alias("_past"))
+    # Hours follow each other only when they start equally far past the full hour.
+    known = known.withColumn("_hour", ((micros - F.col("_past")) / hour_micros).cast("long"))
+    into = F.pmod(F.col("_hour"), F.lit(block_hours))
+    own = F.col("_hour") - into
+    dealt = known.withColumn("_block", F.explode(F.when(into <= max_gap, F.array(own, own - block_hours)).otherwise(F.array(own))))
+    following = Window.partitionBy("trpid", "_past", "_block").orderBy("_hour").rangeBetween(1, max_gap + 1)
+    nxt = dealt.withColumn("_n", F.min(F.struct("_hour", F.col("v0").alias("v1"))).over(following)).where(F.col("_block") == own)
+    gaps = nxt.select("trpid", "hour_utc", "v0", (F.col("_n._hour") - F.col("_hour")).cast("int").alias("k"), F.col("_n.v1").alias("v1")).where(
         F.col("k") >= 2)
     filled = gaps.select("trpid", "hour_utc", "v0", "v1", "k", F.explode(F.sequence(F.lit(1), F.col("k") - 1)).alias("i"))
     return filled.select(

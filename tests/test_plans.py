@@ -153,6 +153,21 @@ def test_gap_fill_interpolates_short_gaps_only(spark):
     assert got == [(base + dt.timedelta(hours=1), 20.0, 2), (base + dt.timedelta(hours=2), 30.0, 2)]
 
 
+def plan_of(df):
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_gap_fill_deals_hours_out_once(spark):
+    start = dt.datetime(2021, 1, 1)
+    hours = list(range(0, 3000, 5))  # every block of hours ends within a gap
+    df = spark.createDataFrame([(s, start + dt.timedelta(hours=h, minutes=m), h) for s, m in (("a", 0), ("a", 30), (None, 0)) for h in hours],
+                               "trpid string, hour_utc timestamp, volume bigint")
+    filled = requests.volume_gap_fill(df)
+    got = sorted((r.hour_utc, r.volume, r.gap_hours) for r in filled.collect())
+    assert got == sorted((start + dt.timedelta(hours=h, minutes=m), float(h), 4) for m in (0, 30) for h in range(hours[-1]) if h % 5)
+    assert "Join" not in plan_of(filled)
+
+
 def test_clean_accidents_rules(spark):
     export = spark.createDataFrame([
         (1, "RV1 S1D1 m5", "2020-01-01", None, " 50 ", "Ukjent", "t", "Mørkt", "Ja", "15,4", "v", "k",
