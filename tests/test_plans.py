@@ -168,6 +168,13 @@ def test_gap_fill_deals_hours_out_once(spark):
     assert "Join" not in plan_of(filled)
 
 
+def test_lane_speed_p85_shuffles_no_whole_rows(spark):
+    rows = [lane(name=None, felt="1"), lane(name=None, felt="1"), lane(name="1", felt=None), lane(speed_="50.0"), lane(speed_="50.00"), lane(speed_="-")]
+    found = speed.lane_speed_p85(lanes_df(spark, rows))
+    assert [(r.road, r.section, r["values"], r.p85) for r in found.collect()] == [("RV1", "S1D1", 4, 50.0)]
+    assert "navn" not in plan_of(found).split("RepartitionByExpression")[0]
+
+
 def test_clean_accidents_rules(spark):
     export = spark.createDataFrame([
         (1, "RV1 S1D1 m5", "2020-01-01", None, " 50 ", "Ukjent", "t", "Mørkt", "Ja", "15,4", "v", "k",
