@@ -175,6 +175,13 @@ def test_lane_speed_p85_shuffles_no_whole_rows(spark):
     assert "navn" not in plan_of(found).split("RepartitionByExpression")[0]
 
 
+def test_lane_clock_repeats_shuffle_no_whole_rows(spark):
+    rows = [lane(), lane(), lane(felt="2"), lane(felt="2", vol="7"), lane(felt="3", name=None, ref="A"), lane(felt="3", name="A", ref=None), lane(station=None)]
+    found = speed.lane_clock_repeats(lanes_df(spark, rows))
+    assert [tuple(r) for r in found.collect()] == [("lanes", "1V1", dt.date(2021, 1, 1), 2)]
+    assert "navn" not in plan_of(found).split("RepartitionByExpression")[0]
+
+
 def test_clean_accidents_rules(spark):
     export = spark.createDataFrame([
         (1, "RV1 S1D1 m5", "2020-01-01", None, " 50 ", "Ukjent", "t", "Mørkt", "Ja", "15,4", "v", "k",
