@@ -2,6 +2,7 @@ import os
 import re
 
 from roadlens import jobs
+from roadlens.plans import speed
 from roadlens.plans.refresh import INPUTS, refresh
 from roadlens.session import checkpoint_root
 from roadlens.schemas import ACCIDENT_EXPORT, LANE_KEYS, LANE_MEASURES
@@ -87,3 +88,11 @@ def test_reports_on_published_tables_write_nothing(spark, data_dir, scratch):
     for name in REPORTS:
         assert rows(getattr(jobs, name)(spark, "no such folder", published=scratch)) == want[name], name
     assert sorted(a for a, _, _ in os.walk(work)) == before
+
+
+def test_refetch_merge_rolls_lanes_up_once(spark, data_dir, monkeypatch):
+    base, calls, roll_up = os.path.join(data_dir, "sf0.001"), [], speed.hourly_speed
+    monkeypatch.setattr(speed, "hourly_speed", lambda lanes: calls.append(1) or roll_up(lanes))
+    merged = jobs.traffic_refetch_merge(spark, base)
+    assert len(calls) == 1
+    assert merged.count() == merged.select("trpid", "timestamp").distinct().count() > 0
