@@ -175,6 +175,25 @@ def test_lane_speed_p85_shuffles_no_whole_rows(spark):
     assert "navn" not in plan_of(found).split("RepartitionByExpression")[0]
 
 
+def test_hourly_speed_compares_keys_as_one_piece(spark):
+    plan = speed.hourly_speed(lanes_df(spark, []))._jdf.queryExecution().executedPlan().toString()
+    assert "keys=[hour" in plan and "keys=[trafikk" not in plan and plan.count("Exchange") == 1
+
+
+def test_hourly_speed_mixes_short_and_long_decimals(spark):
+    def mean(*speeds):
+        rows = [("1V1", "RV1 S1D1 m5", "A", "2021-01-01", "01:00", "02:00", str(i), "1", "1", s, "70.0") for i, s in enumerate(speeds)]
+        return speed.hourly_speed(lanes_df(spark, rows)).first().gjennomsnittshastighet
+
+    assert mean("60.65") == 60.6
+    assert mean("60.65000000001") == 60.7
+    assert mean("60.6", " 60.7 ") == 60.6
+    assert mean("60.6", "60.7000000001") == 60.7
+    assert mean("-60.65000000001") == -60.7
+    assert mean("123456.75", "1.25") == 61729.0
+    assert str(mean("-0.01")) == "0.0"
+
+
 def test_lane_clock_repeats_shuffle_no_whole_rows(spark):
     rows = [lane(), lane(), lane(felt="2"), lane(felt="2", vol="7"), lane(felt="3", name=None, ref="A"), lane(felt="3", name="A", ref=None), lane(station=None)]
     found = speed.lane_clock_repeats(lanes_df(spark, rows))
