@@ -36,7 +36,10 @@ def mixed(spark: SparkSession, docs: DataFrame, inputs_dir: str) -> DataFrame:
 
 def encoded(spark: SparkSession, docs: DataFrame, inputs_dir: str) -> DataFrame:
     """Token ids of every document, with their number and digests of ids and decoded bytes."""
-    return byte_bpe.encoding_digests(spark, docs, os.path.join(os.environ["TOKENIZER_DIR"], byte_bpe.RANKS_FILE))
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], byte_bpe.RANKS_FILE)
+    # Written between the two steps, so that a task holds one Python worker at a time instead of one for each.
+    ids = staged(spark, byte_bpe.encode(spark, docs.select("doc_id", "text"), ranks).drop("text"), "ids")
+    return byte_bpe.id_digests(spark, ids, ranks)
 
 
 STAGES = [

@@ -294,7 +294,11 @@ def decode(spark: SparkSession, encoded: DataFrame, ranks_path: str, ids_col: st
 
 def encoding_digests(spark: SparkSession, docs: DataFrame, ranks_path: str) -> DataFrame:
     """Encodes and decodes every document: its ids, their number, and digests of ids and decoded bytes."""
-    encoded = encode(spark, docs.select("doc_id", "text"), ranks_path).drop("text")
+    return id_digests(spark, encode(spark, docs.select("doc_id", "text"), ranks_path).drop("text"), ranks_path)
+
+
+def id_digests(spark: SparkSession, encoded: DataFrame, ranks_path: str) -> DataFrame:
+    """Each document's ids, their number, and digests of the ids and of the bytes that they decode to."""
     decoded = decode(spark, encoded, ranks_path)
     return decoded.select("doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"),
                           F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
