@@ -100,6 +100,16 @@ def listed(folder):
     return {os.path.join(a, f) for a, _, files in os.walk(folder) for f in files if f.endswith(".parquet")}
 
 
+def test_a_merge_into_an_empty_table_writes_rows_once(spark, scratch):
+    table = VersionedTable(spark, os.path.join(scratch, "t"), schema=spark.range(0).schema, part=F.col("id").cast("string"))
+    for ids in ([], [1, 2]):
+        rows = spark.createDataFrame([(i,) for i in ids], "id long")
+        table.merge(rows, ["id"], deletes=spark.range(5))
+        assert not os.path.exists(os.path.join(scratch, "t", "staged"))
+        if ids:
+            assert sorted(r.id for r in table.read().collect()) == ids
+
+
 def test_a_merge_leaves_other_months_as_they_were(spark, scratch):
     def rows(*values):
         return spark.createDataFrame([(k, dt.date(2021, m, 1), v) for k, m, v in values], "id int, day date, value int")
