@@ -4,8 +4,8 @@ import math
 from pyspark.sql import functions as F
 
 from roadlens.functions.geo import utm_to_lonlat
-from roadlens.functions.text import (decimal_comma, decimal_text, position_parts, range_parts, reference_parts,
-                                     round_half_even, wkt_point_xy)
+from roadlens.functions.text import (below_thousandth, decimal_comma, decimal_text, position_parts, range_parts, reference_parts,
+                                     round_half_even, thousandths, wkt_point_xy)
 from roadlens.functions.time import hour_end_local, local_date_time, local_to_utc, wall_clock_of
 
 
@@ -20,6 +20,14 @@ def test_decimal_text(spark):
         assert one(spark, decimal_text, text) == want, text
 
 
+def test_thousandths_split_decimals_into_plain_numbers(spark):
+    cases = {"60.75": (60750.0, 0), " 60.7500001 ": (60750.0, 100_000), "-0.0005": (-1.0, 500_000_000), "123456.75": (123456750.0, 0),
+             "60.650000000000000": (60650.0, 0), "-": (None, None)}
+    found = spark.createDataFrame([(text,) for text in cases], "v string").select("v", thousandths("v").alias("whole"), below_thousandth("v").alias("rest"))
+    assert {r.v: (r.whole, r.rest) for r in found.collect()} == cases
+    assert [t for _, t in found.dtypes[1:]] == ["double", "bigint"]
+
+
 def test_decimal_comma(spark):
     assert one(spark, decimal_comma, "15,4") == 15.4
     assert one(spark, decimal_comma, "") is None
