@@ -9,7 +9,7 @@ from roadlens.plans import speed, traffic
 from roadlens.sources.sinks import VersionedTable
 from roadlens.streaming.accidents import stream_daily_counts
 from roadlens.streaming.common import file_stream
-from roadlens.streaming.lanes import incremental_hourly_speed, stream_lane_rollup
+from roadlens.streaming.lanes import add_rows, hourly_speed_table, incremental_hourly_speed, stream_lane_rollup
 from roadlens.streaming.traffic import stream_traffic
 from roadlens.streaming.volume import parsed_hours
 
@@ -66,6 +66,34 @@ def test_incremental_hourly_speed_rerun_is_stable(spark, scratch):
     assert out1 == want and out2 == want
 
 
+def test_lane_batch_looks_back_only_for_known_hours(spark, scratch):
+    seen, rolled = VersionedTable(spark, os.path.join(scratch, "seen"), schema=schemas.LANE_HOURS), hourly_speed_table(spark, scratch)
+
+    def add(batch_id, *rows):
+        batch = spark.createDataFrame(list(rows), schemas.LANE_HOURS)
+        found = add_rows(seen, rolled, batch, batch_id)
+        rolled.merge(speed.hourly_speed(found), schemas.LANE_KEYS)
+        return found is batch, sorted(map(tuple, found.collect()))
+
+    undated = (*ROWS[0][:3], "unknown", *ROWS[0][4:])
+    assert add(0, ROWS[0], ROWS[5], undated) == (True, sorted([ROWS[0], ROWS[5], undated]))
+    assert add(1, ROWS[2]) == (True, [ROWS[2]])                                   # a new hour of a month that is there
+    assert add(2, lane("2V2", "B", "05:00", "1", "5", "50"))[0]                   # its earlier row never counted
+    assert add(3, ROWS[1], undated) == (False, sorted([ROWS[0], ROWS[1], undated, undated]))
+    assert add(3, ROWS[1]) == (False, sorted([ROWS[0], ROWS[1], ROWS[1]]))        # the same batch again is stored once
+    assert seen.read().count() == 7
+    want = speed.hourly_speed(seen.read()).collect()
+    assert sorted(map(tuple, rolled.read().collect())) == sorted(map(tuple, want))
+
+
+def test_lane_rows_are_stored_where_they_are(spark, scratch):
+    inbox = os.path.join(scratch, "inbox")
+    months = [(*ROWS[0][:3], f"2021-{m:02d}-01", *ROWS[0][4:]) for m in range(1, 7)]
+    spark.createDataFrame(months, schemas.LANE_HOURS).coalesce(1).write.parquet(os.path.join(inbox, "first"))
+    stream_lane_rollup(spark, file_stream(spark, os.path.join(inbox, "*", "*.parquet"), schemas.LANE_HOURS), scratch)
+    assert len(glob.glob(os.path.join(scratch, "lane_rollup", "table_lanes", "**", "*.parquet"), recursive=True)) == 1
+
+
 def test_accident_counts_ignore_repeated_exports(spark, scratch):
     row = (1, "RV1 S1D1 m5", "2021-05-01", "10:00", "50", "x", "t", "Mørkt med vegbelysning", "Ja", "", "v", "k", None)
     other = (2, "RV1 S1D1 m5", "2021-05-01", "11:00", "50", "x", "t", "Dagslys", "Ja", "", "v", "k", None)
